@@ -78,3 +78,15 @@ def integer_or_null(v: Column, path: str, sql_type: str = "int") -> Column:
 
 def finite_double(x: Column) -> Column:
     return ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
+
+
+def fence(df):
+    """Pass rows through a one-row generator, so a later filter is not pushed back into the
+    projections that compute its columns.
+
+    Catalyst pushes filters below projections by inlining the projected expressions; for a
+    filter on decoded JSON fields that means decoding every record twice (once to filter, once
+    to project).  A generator is a boundary the filter cannot cross, and costs one array per
+    row.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))

@@ -253,3 +253,15 @@ def period_deltas(
 
 def deltas_with_label(deltas: DataFrame, time_type: str) -> DataFrame:
     return deltas.select(*[c for c in DELTA_COLUMNS if c != "time_type"], F.lit(time_type).alias("time_type"))
+
+
+def with_anchor_by(
+    rows: DataFrame, key_cols: Sequence[str], order_cols: Sequence[str], carry: Sequence[str] = (), shift: int = DEFAULT_SHIFT
+) -> DataFrame:
+    """``with_anchor`` for any key and arrival order (the first order column must be a bigint
+    position).  ``anchor`` is ``struct(value, *order_cols, *carry)``; rows must be distinct
+    in ``order_cols`` within a key."""
+    key = "_anchor_key"
+    df = rows.withColumn(key, pack_key(key_cols)).withColumn("_candidate", F.struct("value", *order_cols, *carry))
+    out = running_max(df, key, order_cols[0], order_cols, "_candidate", "anchor", shift=shift)
+    return out.drop("_candidate", key)

@@ -29,6 +29,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridtally.session import materialize
+
 KEY = "_scan_key"
 DEFAULT_SHIFT = 21
 
@@ -53,6 +55,7 @@ def running_max(
     inclusive: bool = False,
     shift: int = DEFAULT_SHIFT,
     distinct_on: Sequence[str] | None = None,
+    materialize_input: bool = True,
 ) -> DataFrame:
     """Add ``out`` = max of ``value`` over rows of the same ``key`` that precede the row.
 
@@ -64,11 +67,18 @@ def running_max(
 
     ``distinct_on`` names record-id columns whose exact copies are dropped inside the same
     shuffle (copies must agree on ``key`` and ``pos``).
+
+    The input feeds two branches (rows and block summaries); with ``materialize_input`` it
+    is written once to the checkpoint folder so it is not computed twice.  The summary branch
+    aggregates map-side, so only the row branch shuffles every row.
     """
     if order[0] != pos:
         raise ValueError("the row order must start with the block position")
     b0, b1 = "_scan_b0", "_scan_b1"
-    rows = df.withColumn(b0, F.shiftright(F.col(pos), shift)).repartition(key, b0)
+    if materialize_input:
+        df = materialize(df, "scan-input")
+    source = df.withColumn(b0, F.shiftright(F.col(pos), shift))
+    rows = source.repartition(key, b0)
     if distinct_on:
         copies = Window.partitionBy(key, b0, *distinct_on).orderBy(*distinct_on)
         rows = rows.withColumn("_copy_no", F.row_number().over(copies)).where(F.col("_copy_no") == 1).drop("_copy_no")
@@ -78,7 +88,7 @@ def running_max(
     rows = rows.withColumn("_scan_in_block", F.max(value).over(leaf))
 
     # Level 1: leaf blocks, summarised within their upper block.
-    s0 = rows.groupBy(key, b0).agg(F.max(value).alias("_m0")).withColumn(b1, F.shiftright(F.col(b0), shift))
+    s0 = source.groupBy(key, b0).agg(F.max(value).alias("_m0")).withColumn(b1, F.shiftright(F.col(b0), shift))
     w1 = Window.partitionBy(key, b1).orderBy(b0).rowsBetween(Window.unboundedPreceding, -1)
     s0 = s0.withColumn("_e0", F.max("_m0").over(w1))
 

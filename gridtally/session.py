@@ -48,3 +48,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path under the checkpoint folder for intermediate tables a job writes itself."""
     return os.path.join(checkpoint_dir(spark), name)
+
+
+def materialize(df, label: str):
+    """Write ``df`` once as Parquet under the checkpoint folder and read it back.
+
+    Cuts the lineage where a plan branches, so an expensive input (JSON decoding, an earlier
+    scan) is computed once and its readers get column pruning and filter pushdown.  The
+    folder is new for every call; it lives in the shared checkpoint location, so a lost
+    executor does not lose it.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    path = scratch_path(spark, f"{label}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -213,7 +213,7 @@ def decode_readings(meter_log: DataFrame, drop_landed_copies: bool = True) -> Da
     With ``drop_landed_copies=False`` exact copies stay in; operators that partition by meter
     anyway remove them inside their own shuffle, which saves a pass over the data.
     """
-    decoded = decode_readings_with_reason(meter_log).where(F.col("reason").isNull())
+    decoded = J.fence(decode_readings_with_reason(meter_log)).where(F.col("reason").isNull())
     out = decoded.select(
         "topic",
         "kpartition",
@@ -233,7 +233,7 @@ def decode_readings(meter_log: DataFrame, drop_landed_copies: bool = True) -> Da
 def rejected_readings(meter_log: DataFrame) -> DataFrame:
     """The quarantine: records that do not decode, with their reason."""
     return drop_copies(
-        decode_readings_with_reason(meter_log)
+        J.fence(decode_readings_with_reason(meter_log))
         .where(F.col("reason").isNotNull())
         .select(*RECORD_ID, "reason")
     )
@@ -245,26 +245,43 @@ def decode_tag_records(tag_log: DataFrame) -> DataFrame:
     ``is_delete`` marks a null value.  Records whose key lacks a string ``id``, or whose value
     is not a ``bms.tag.tenant`` object with a string ``tenantId``, are skipped.
     """
-    k = J.parse(F.col("key_json"))
-    v = J.parse(F.col("value_json"))
-    key_ok = J.is_object(J.kind(k)) & J.is_string(J.kind(k, "$.id"))
-    is_delete = F.col("value_json").isNull()
-    tag_ok = (
-        J.is_object(J.kind(v))
-        & F.coalesce(type_tag(v) == "bms.tag.tenant", F.lit(False))
-        & J.is_string(J.kind(v, "$.tenantId"))
+    parsed = tag_log.select(
+        "topic",
+        "kpartition",
+        "koffset",
+        "broker_ts",
+        F.col("value_json").isNull().alias("is_delete"),
+        J.parse(F.col("key_json")).alias("_k"),
+        J.parse(F.col("value_json")).alias("_v"),
     )
-    out = tag_log.where(key_ok & (is_delete | tag_ok)).select(
+    k, v = F.col("_k"), F.col("_v")
+    fields = parsed.select(
         "topic",
         "kpartition",
         "koffset",
-        J.get(k, "$.id", "string").alias("meter_id"),
-        J.get(k, "$.itemType", "string").alias("item_type"),
-        is_delete.alias("is_delete"),
-        F.when(~is_delete, J.get(v, "$.bmsId", "string")).alias("bms_id"),
-        F.when(~is_delete, J.get(v, "$.tenantId", "string")).alias("tenant_id"),
-        F.when(~is_delete, J.get(v, "$.projectId", "string")).alias("project_id"),
-        F.when(~is_delete, J.integer_or_null(v, "$.status", "int")).alias("tag_status"),
-        F.col("broker_ts").alias("tag_ts"),
+        "broker_ts",
+        "is_delete",
+        J.kind(k, "$.id").alias("_id_kind"),
+        J.get(k, "$", "struct<id string, itemType string>").alias("_key"),
+        J.kind(v, "$.tenantId").alias("_tenant_kind"),
+        J.get(v, "$", "struct<_t string, bmsId string, tenantId string, projectId string, status string>").alias("_tag"),
+    )
+    c = F.col
+    key_ok = J.is_string(c("_id_kind"))
+    tag_ok = F.coalesce(c("_tag._t") == "bms.tag.tenant", F.lit(False)) & J.is_string(c("_tenant_kind"))
+    decoded = fields.select(
+        "topic",
+        "kpartition",
+        "koffset",
+        c("_key.id").alias("meter_id"),
+        c("_key.itemType").alias("item_type"),
+        "is_delete",
+        F.when(~c("is_delete"), c("_tag.bmsId")).alias("bms_id"),
+        F.when(~c("is_delete"), c("_tag.tenantId")).alias("tenant_id"),
+        F.when(~c("is_delete"), c("_tag.projectId")).alias("project_id"),
+        F.when(~c("is_delete") & c("_tag.status").rlike(J.INTEGER_TEXT), c("_tag.status").try_cast("int")).alias("tag_status"),
+        c("broker_ts").alias("tag_ts"),
+        (key_ok & (c("is_delete") | tag_ok)).alias("_keep"),
     )
+    out = J.fence(decoded).where("_keep").drop("_keep")
     return drop_copies(out)
