@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.operators import deltas as D
-from gridtally.plans.common import readings
+from gridtally.plans.common import DAY_BUCKET_SQL, HOUR_BUCKET_SQL, READINGS_SQL, anchor_walk_sql, readings
 from gridtally.sources.envelopes import READING_COLUMNS, decode_readings
 from gridtally.sources.landed import read_table
 
@@ -80,3 +80,35 @@ def delta_incremental_slice(spark: SparkSession, folder: str, cut=None) -> DataF
         F.lit(1).alias("status"),
         F.lit("realtime").alias("time_type"),
     )
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------------
+
+_DELTA_SELECT = """
+SELECT topic, kpartition, koffset, meter_id, item_type, point_id, delta, ts_ms, elapsed_ms,
+       1 AS status, '{label}' AS time_type
+FROM walked WHERE accepted
+"""
+
+READINGS_CANONICAL_SQL = READINGS_SQL + "SELECT * FROM readings"
+REALTIME_DELTAS_SQL = READINGS_SQL + anchor_walk_sql() + _DELTA_SELECT.format(label="realtime")
+HOURLY_DELTAS_SQL = READINGS_SQL + anchor_walk_sql(HOUR_BUCKET_SQL) + _DELTA_SELECT.format(label="hourly")
+DAILY_DELTAS_SQL = READINGS_SQL + anchor_walk_sql(DAY_BUCKET_SQL) + _DELTA_SELECT.format(label="daily")
+REJECTED_READINGS_SQL = READINGS_SQL + anchor_walk_sql() + """
+SELECT topic, kpartition, koffset, meter_id, item_type, value, ts_ms,
+       prev_value AS anchor_value, prev_koffset AS anchor_koffset, prev_value - value AS "drop"
+FROM walked WHERE rn > 1 AND NOT accepted
+"""
+STALLED_METERS_SQL = READINGS_SQL + anchor_walk_sql() + """
+, last_anchor AS (
+    SELECT meter_id, item_type, max(rn) FILTER (WHERE rn = 1 OR accepted) AS anchor_rn, max(rn) AS last_rn
+    FROM walked GROUP BY ALL
+)
+SELECT a.meter_id, a.item_type, an.value AS anchor_value, an.ts_ms AS anchor_ts_ms,
+       l.value AS last_value, l.ts_ms AS last_ts_ms, a.last_rn - a.anchor_rn AS n_trailing, f.ts_ms AS since_ts_ms
+FROM last_anchor a
+JOIN walked an ON an.meter_id = a.meter_id AND an.item_type IS NOT DISTINCT FROM a.item_type AND an.rn = a.anchor_rn
+JOIN walked l ON l.meter_id = a.meter_id AND l.item_type IS NOT DISTINCT FROM a.item_type AND l.rn = a.last_rn
+JOIN walked f ON f.meter_id = a.meter_id AND f.item_type IS NOT DISTINCT FROM a.item_type AND f.rn = a.anchor_rn + 1
+WHERE a.last_rn > a.anchor_rn
+"""
