@@ -79,7 +79,7 @@ def iso_text_utc(ts_ms: Column) -> Column:
     """``yyyy-MM-ddTHH:mm:ss.SSSZ`` in UTC."""
     day = F.date_from_unix_date(floor_div(ts_ms, MS_PER_DAY).cast("int"))
     ms_of_day = F.pmod(ts_ms, F.lit(MS_PER_DAY))
-    return F.format_string(
+    text = F.format_string(
         "%sT%02d:%02d:%02d.%03dZ",
         day.cast("string"),
         (ms_of_day / MS_PER_HOUR).cast("int"),
@@ -87,6 +87,7 @@ def iso_text_utc(ts_ms: Column) -> Column:
         (F.pmod(ms_of_day, F.lit(60_000)) / 1000).cast("int"),
         F.pmod(ms_of_day, F.lit(1000)).cast("int"),
     )
+    return F.when(ts_ms.isNotNull(), text)
 
 
 def calendar_columns(ts_ms: Column, zone: str = "+08:00") -> dict[str, Column]:

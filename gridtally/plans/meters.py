@@ -15,7 +15,7 @@ from gridtally.operators import snapshots as S
 from gridtally.operators import tenants as TN
 from gridtally.operators import windows as W
 from gridtally.operators.scan import pack_key, running_max
-from gridtally.plans.common import readings
+from gridtally.plans.common import HOUR_BUCKET_SQL, READINGS_SQL, anchor_walk_sql, readings
 from gridtally.session import scratch_path
 from gridtally.sources.envelopes import READING_COLUMNS, decode_tag_records, drop_copies
 from gridtally.sources.landed import read_table
@@ -360,3 +360,284 @@ def distinct_keep_first(spark: SparkSession, folder: str) -> DataFrame:
     first = r.groupBy(*five).agg(F.min(F.struct("koffset", "topic", "kpartition")).alias("_f"))
     keep = first.select(F.col("_f.koffset").alias("koffset"), F.col("_f.topic").alias("topic"), F.col("_f.kpartition").alias("kpartition"))
     return r.join(keep, ["topic", "kpartition", "koffset"], "left_semi").select(*READING_COLUMNS)
+
+
+# --- reference SQL (DuckDB), starting from the readings common table expression ------------
+
+def reduce_mode_sql(mode: str, size_ms: int = 1_000_000) -> str:
+    """Reference SQL for one mode of the shared window reducer."""
+    arrival = "row(koffset, topic, kpartition)"
+    expr = {
+        "first": f"arg_min(value, {arrival})",
+        "last": f"arg_max(value, {arrival})",
+        "mean": "avg(value)",
+        "count": "CAST(count(*) AS DOUBLE)",
+        "max": "max(value)",
+        "min": "min(value)",
+    }[mode]
+    return READINGS_SQL + f"""
+SELECT meter_id, item_type, CAST(floor(ts_ms / {size_ms}) * {size_ms} AS BIGINT) AS window_start_ms,
+       {expr} AS value, 1 AS status
+FROM readings GROUP BY ALL
+"""
+
+
+_ELEC_RECORD_TIME = """
+, elec AS (
+    SELECT *, epoch_us(record_ts) // 1000 AS t_ms FROM readings WHERE item_type = 'elec'
+), marked AS (
+    SELECT *, max(t_ms) OVER (PARTITION BY topic, kpartition ORDER BY koffset
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS hw_t,
+              max(ts_ms) OVER (PARTITION BY topic, kpartition ORDER BY koffset
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS hw_ts
+    FROM elec
+)
+"""
+
+TUMBLING_SUM_SQL = READINGS_SQL + _ELEC_RECORD_TIME + """
+, kept AS (
+    SELECT *, CAST(floor(ts_ms / 1000000) * 1000000 AS BIGINT) AS window_start_ms FROM marked
+    WHERE hw_ts IS NULL OR floor(ts_ms / 1000000) * 1000000 + 1000000 > hw_ts
+)
+SELECT meter_id, item_type, window_start_ms, count(*) AS n, sum(value) AS value, sum(value) / count(*) AS mean, 1 AS status
+FROM kept GROUP BY ALL
+"""
+
+RUNNING_UPDATES_SQL = READINGS_SQL + _ELEC_RECORD_TIME + """
+, kept AS (
+    SELECT *, CAST(floor(ts_ms / 1000000) * 1000000 AS BIGINT) AS window_start_ms FROM marked
+    WHERE hw_ts IS NULL OR floor(ts_ms / 1000000) * 1000000 + 1000000 > hw_ts
+)
+SELECT topic, kpartition, koffset, meter_id, item_type, window_start_ms,
+       count(*) OVER w AS n, sum(value) OVER w AS value, sum(value) OVER w / count(*) OVER w AS mean
+FROM kept
+WINDOW w AS (PARTITION BY meter_id, item_type, window_start_ms ORDER BY koffset, topic, kpartition
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+DROP_LATE_RECORDS_SQL = READINGS_SQL + _ELEC_RECORD_TIME + """
+SELECT topic, kpartition, koffset, meter_id, t_ms,
+       CAST(floor(t_ms / 8000) * 8000 + 8000 AS BIGINT) AS window_end_ms, hw_t AS running_max_ms,
+       coalesce(floor(t_ms / 8000) * 8000 + 8000 <= hw_t, FALSE) AS is_late
+FROM marked
+"""
+
+_SLIDING = """
+, kept AS (SELECT * FROM marked WHERE hw_t IS NULL OR t_ms + 4000 >= hw_t)
+, starts AS (
+    SELECT DISTINCT meter_id, item_type, t_ms - 4000 AS s FROM kept
+    UNION SELECT DISTINCT meter_id, item_type, t_ms + 1 AS s FROM kept
+), sliding AS (
+    SELECT s.meter_id, s.item_type, s.s AS window_start_ms, s.s + 4000 AS window_end_ms,
+           arg_max(k.value, row(k.koffset, k.topic, k.kpartition)) - arg_min(k.value, row(k.koffset, k.topic, k.kpartition)) AS value,
+           s.s + 4000 AS ts_ms, 1 AS status
+    FROM starts s JOIN kept k ON k.meter_id = s.meter_id AND k.item_type = s.item_type
+     AND k.t_ms BETWEEN s.s AND s.s + 4000
+    GROUP BY ALL HAVING count(*) >= 2
+)
+"""
+
+SLIDING_DIFF_SQL = READINGS_SQL + _ELEC_RECORD_TIME + _SLIDING + "SELECT * FROM sliding"
+PERIOD_SUM_SQL = READINGS_SQL + _ELEC_RECORD_TIME + _SLIDING + """
+SELECT meter_id, item_type, CAST(floor(ts_ms / 8000) * 8000 AS BIGINT) AS window_start_ms,
+       CAST(floor(ts_ms / 8000) * 8000 + 8000 AS BIGINT) AS window_end_ms, sum(value) AS value,
+       CAST(floor(ts_ms / 8000) * 8000 + 8000 AS BIGINT) AS ts_ms, 1 AS status
+FROM sliding GROUP BY ALL
+"""
+RULE_ENGINE_SQL = READINGS_SQL + _ELEC_RECORD_TIME + _SLIDING + "SELECT * FROM sliding WHERE value >= 0 AND NOT isnan(value)"
+
+SESSION_WINDOW_SQL = READINGS_SQL + _ELEC_RECORD_TIME + """
+, kept AS (SELECT * FROM marked WHERE hw_t IS NULL OR t_ms + 3000 >= hw_t)
+, times AS (SELECT DISTINCT meter_id, item_type, t_ms FROM kept)
+, flagged AS (
+    SELECT *, CASE WHEN lag(t_ms) OVER (PARTITION BY meter_id, item_type ORDER BY t_ms) IS NULL
+                     OR t_ms - lag(t_ms) OVER (PARTITION BY meter_id, item_type ORDER BY t_ms) > 3000 THEN 1 ELSE 0 END AS s
+    FROM times
+), numbered AS (
+    SELECT *, sum(s) OVER (PARTITION BY meter_id, item_type ORDER BY t_ms) AS sid FROM flagged
+), bounds AS (
+    SELECT meter_id, item_type, sid, min(t_ms) AS session_start_ms, max(t_ms) AS session_end_ms FROM numbered GROUP BY ALL
+)
+SELECT b.meter_id, b.item_type, b.session_start_ms, b.session_end_ms, count(*) AS n
+FROM bounds b JOIN kept k ON k.meter_id = b.meter_id AND k.item_type = b.item_type
+ AND k.t_ms BETWEEN b.session_start_ms AND b.session_end_ms
+GROUP BY ALL
+"""
+
+METER_INVENTORY_SQL = READINGS_SQL + """
+SELECT meter_id, item_type, count(*) AS n_readings, count(DISTINCT point_id) AS n_points,
+       min(ts_ms) AS first_ts_ms, max(ts_ms) AS last_ts_ms,
+       arg_max(value, row(koffset, topic, kpartition)) AS last_value, list_sort(list(DISTINCT topic)) AS topics
+FROM readings GROUP BY ALL
+"""
+
+METER_READING_GAPS_SQL = READINGS_SQL + """
+, times AS (SELECT DISTINCT meter_id, item_type, ts_ms FROM readings)
+, paired AS (
+    SELECT meter_id, item_type, lag(ts_ms) OVER (PARTITION BY meter_id, item_type ORDER BY ts_ms) AS gap_start_ms,
+           ts_ms AS gap_end_ms FROM times
+)
+SELECT meter_id, item_type, gap_start_ms, gap_end_ms, gap_end_ms - gap_start_ms AS gap_ms
+FROM paired WHERE gap_end_ms - gap_start_ms > 3600000
+"""
+
+DUPLICATE_DELIVERY_SQL = """
+WITH records AS (SELECT DISTINCT ON (topic, kpartition, koffset) * FROM meter_log),
+retries AS (
+    SELECT topic, kpartition, sum(n - 1) AS n_retries FROM (
+        SELECT topic, kpartition, key_json, value_json, count(*) AS n FROM records
+        WHERE key_json IS NOT NULL AND value_json IS NOT NULL GROUP BY ALL) GROUP BY ALL
+)
+SELECT m.topic, m.kpartition, count(*) AS n_rows, count(DISTINCT koffset) AS n_records,
+       count(*) - count(DISTINCT koffset) AS n_copies, coalesce(any_value(r.n_retries), 0) AS n_retries,
+       min(koffset) AS first_koffset, max(koffset) AS last_koffset
+FROM meter_log m LEFT JOIN retries r ON r.topic = m.topic AND r.kpartition = m.kpartition
+GROUP BY m.topic, m.kpartition
+"""
+
+TAGS_SQL = r"""
+, tl AS (SELECT DISTINCT ON (topic, kpartition, koffset) * FROM tag_log)
+, tp AS (
+    SELECT *, CASE WHEN json_valid(key_json) THEN key_json END AS k,
+              CASE WHEN json_valid(value_json) THEN value_json END AS v FROM tl
+), tags AS (
+    SELECT topic, kpartition, koffset, json_extract_string(k, '$.id') AS meter_id,
+           json_extract_string(k, '$.itemType') AS item_type, value_json IS NULL AS is_delete,
+           json_extract_string(v, '$.bmsId') AS bms_id, json_extract_string(v, '$.tenantId') AS tenant_id,
+           json_extract_string(v, '$.projectId') AS project_id,
+           CASE WHEN regexp_full_match(json_extract_string(v, '$.status'), '[+-]?[0-9]+')
+                THEN TRY_CAST(json_extract_string(v, '$.status') AS INTEGER) END AS tag_status,
+           broker_ts AS tag_ts
+    FROM tp
+    WHERE json_type(k) = 'OBJECT' AND json_type(k, '$.id') = 'VARCHAR'
+      AND (value_json IS NULL OR (json_type(v) = 'OBJECT' AND json_extract_string(v, '$._t') = 'bms.tag.tenant'
+                                  AND json_type(v, '$.tenantId') = 'VARCHAR'))
+), current_tags AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY meter_id, item_type ORDER BY koffset DESC, kpartition DESC) AS r FROM tags
+    ) WHERE r = 1 AND NOT is_delete
+), tag_in_force AS (
+    SELECT topic, kpartition, koffset, meter_id, item_type, point_id, value, ts_ms, record_ts,
+           CASE WHEN NOT rec.d THEN rec.tenant_id END AS tenant_id,
+           CASE WHEN NOT rec.d THEN rec.project_id END AS project_id,
+           CASE WHEN NOT rec.d THEN rec.tag_status END AS tag_status
+    FROM (
+        SELECT rd.topic, rd.kpartition, rd.koffset, rd.meter_id, rd.item_type, rd.point_id, rd.value, rd.ts_ms, rd.record_ts,
+               arg_max({'d': t.is_delete, 'tenant_id': t.tenant_id, 'project_id': t.project_id, 'tag_status': t.tag_status},
+                       row(t.tag_ts, t.koffset)) AS rec
+        FROM readings rd LEFT JOIN tags t
+          ON t.meter_id = rd.meter_id AND t.item_type = rd.item_type AND t.tag_ts <= rd.record_ts
+        GROUP BY rd.topic, rd.kpartition, rd.koffset, rd.meter_id, rd.item_type, rd.point_id, rd.value, rd.ts_ms, rd.record_ts
+    )
+)
+"""
+
+SOURCE_CHANGELOG_SQL = READINGS_SQL + TAGS_SQL + """
+SELECT meter_id, item_type, bms_id, tenant_id, project_id, tag_status, koffset, tag_ts FROM current_tags
+"""
+
+TAG_VALIDITY_SQL = READINGS_SQL + TAGS_SQL + """
+SELECT * EXCLUDE (is_delete) FROM (
+    SELECT meter_id, item_type, tenant_id, project_id, tag_status, tag_ts AS valid_from,
+           lead(tag_ts) OVER (PARTITION BY meter_id, item_type ORDER BY koffset, kpartition) AS valid_to, koffset, is_delete
+    FROM tags) WHERE NOT is_delete
+"""
+
+JOIN_TENANT_TAGS_SQL = READINGS_SQL + TAGS_SQL + """
+SELECT r.topic, r.kpartition, r.koffset, r.meter_id, r.item_type, r.point_id, r.value, r.ts_ms, r.record_ts,
+       c.tenant_id, c.project_id, c.tag_status
+FROM readings r LEFT JOIN current_tags c ON c.meter_id = r.meter_id AND c.item_type = r.item_type
+"""
+
+JOIN_TENANT_ASOF_SQL = READINGS_SQL + TAGS_SQL + "SELECT * FROM tag_in_force"
+
+METER_DAILY_SQL = READINGS_SQL + anchor_walk_sql() + """
+SELECT meter_id, item_type, CAST(to_timestamp((ts_ms + 28800000) / 1000) AS DATE) AS day,
+       sum(delta) AS consumption, count(*) AS n_deltas, min(ts_ms) AS first_ts_ms, max(ts_ms) AS last_ts_ms
+FROM walked WHERE accepted GROUP BY ALL
+"""
+
+TOP_METERS_SQL = READINGS_SQL + anchor_walk_sql() + """
+, daily AS (
+    SELECT meter_id, item_type, CAST(to_timestamp((ts_ms + 28800000) / 1000) AS DATE) AS day, sum(delta) AS consumption
+    FROM walked WHERE accepted GROUP BY ALL
+)
+SELECT * FROM (
+    SELECT day, item_type, CAST(row_number() OVER (PARTITION BY day, item_type ORDER BY consumption DESC, meter_id) AS INTEGER) AS rank,
+           meter_id, consumption FROM daily
+) WHERE rank <= 10
+"""
+
+HOURLY_LOAD_PROFILE_SQL = READINGS_SQL + anchor_walk_sql(HOUR_BUCKET_SQL) + """
+SELECT item_type, CAST(floor(ts_ms / 3600000) % 24 AS INTEGER) AS hour, count(*) AS n_deltas,
+       count(DISTINCT meter_id) AS n_meters, sum(delta) AS total_delta, sum(delta) / count(*) AS mean_delta
+FROM walked WHERE accepted GROUP BY ALL
+"""
+
+TENANT_DAILY_SQL = READINGS_SQL + anchor_walk_sql() + TAGS_SQL + """
+SELECT a.tenant_id, a.project_id, w.item_type, CAST(to_timestamp((w.ts_ms + 28800000) / 1000) AS DATE) AS day,
+       sum(w.delta) AS consumption, count(DISTINCT w.meter_id) AS n_meters, count(*) AS n_deltas
+FROM walked w JOIN tag_in_force a ON a.topic = w.topic AND a.kpartition = w.kpartition AND a.koffset = w.koffset
+WHERE w.accepted GROUP BY ALL
+"""
+
+NORMALIZE_EPOCHS_SQL = """
+WITH landed AS (SELECT DISTINCT ON (topic, kpartition, koffset) * FROM meter_log),
+p AS (SELECT topic, kpartition, koffset, CASE WHEN json_valid(value_json) THEN value_json END AS v FROM landed),
+f AS (SELECT topic, kpartition, koffset, json_type(v, '$.timestamp') AS k, json_extract_string(v, '$.timestamp') AS s
+      FROM p WHERE json_type(v) = 'OBJECT')
+SELECT topic, kpartition, koffset, s AS ts_raw,
+       CASE length(s) WHEN 10 THEN CAST(s AS BIGINT) * 1000 WHEN 13 THEN CAST(s AS BIGINT)
+                      WHEN 16 THEN CAST(s AS BIGINT) // 1000 END AS ts_ms
+FROM f WHERE k IN ('BIGINT', 'UBIGINT', 'VARCHAR') AND regexp_full_match(s, '[0-9]+')
+"""
+
+CALENDAR_COLUMNS_SQL = "WITH n AS (" + NORMALIZE_EPOCHS_SQL + """)
+SELECT topic, kpartition, koffset,
+       coalesce(CAST(dayofmonth(to_timestamp((ts_ms + 28800000) / 1000)) AS INTEGER), -1) AS day_of_month,
+       coalesce(strftime(make_timestamp(ts_ms * 1000), '%Y-%m-%dT%H:%M:%S.%g') || 'Z', '') AS iso_text,
+       coalesce(isodow(to_timestamp((ts_ms + 28800000) / 1000)) = 1, FALSE) AS is_monday
+FROM n
+"""
+
+FLAG_PERIOD_BOUNDARIES_SQL = READINGS_SQL + """
+, prev AS (
+    SELECT *, lag(ts_ms) OVER (PARTITION BY meter_id, item_type ORDER BY koffset, topic, kpartition) AS p FROM readings
+)
+SELECT topic, kpartition, koffset, meter_id, item_type, ts_ms,
+       coalesce(floor(ts_ms / 3600000) > floor(p / 3600000), FALSE) AS is_next_hour,
+       coalesce(floor((ts_ms + 28800000) / 86400000) > floor((p + 28800000) / 86400000), FALSE) AS is_next_day
+FROM prev
+"""
+
+DISTINCT_KEEP_FIRST_SQL = READINGS_SQL + """
+SELECT * EXCLUDE (r) FROM (
+    SELECT *, row_number() OVER (PARTITION BY meter_id, item_type, point_id, value, ts_ms
+                                 ORDER BY koffset, topic, kpartition) AS r FROM readings
+) WHERE r = 1
+"""
+
+_SNAPSHOT = """
+, snap_rows AS (SELECT *, epoch_us(record_ts) // 1000 AS t_ms FROM readings)
+, firsts AS (SELECT meter_id, item_type, min(koffset) AS fk FROM snap_rows GROUP BY ALL)
+, ticks AS (
+    SELECT DISTINCT CAST((floor(r.t_ms / 86400000) + 1) * 86400000 AS BIGINT) AS tick_ms
+    FROM snap_rows r JOIN firsts f ON f.meter_id = r.meter_id AND f.item_type IS NOT DISTINCT FROM r.item_type
+    WHERE r.koffset > f.fk
+)
+"""
+
+GROUP_SNAPSHOT_SQL = READINGS_SQL + _SNAPSHOT + """
+SELECT t.tick_ms, r.meter_id, r.item_type,
+       arg_max(r.point_id, row(r.koffset, r.topic, r.kpartition)) AS point_id,
+       arg_max(r.value, row(r.koffset, r.topic, r.kpartition)) AS value,
+       arg_max(r.ts_ms, row(r.koffset, r.topic, r.kpartition)) AS ts_ms, 1 AS status
+FROM ticks t JOIN snap_rows r ON r.t_ms < t.tick_ms GROUP BY t.tick_ms, r.meter_id, r.item_type
+"""
+
+CUSTOM_SNAPSHOT_SQL = READINGS_SQL + _SNAPSHOT + """
+SELECT t.tick_ms, r.meter_id, r.item_type,
+       arg_min(r.point_id, row(r.koffset, r.topic, r.kpartition)) AS point_id,
+       arg_min(r.value, row(r.koffset, r.topic, r.kpartition)) AS value, 1 AS status
+FROM ticks t JOIN snap_rows r ON r.t_ms < t.tick_ms GROUP BY t.tick_ms, r.meter_id, r.item_type
+"""
