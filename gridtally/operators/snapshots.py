@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 KEY_COLS = ("meter_id", "item_type")
 DAY_MS = 86_400_000
+# Largest tick set that is broadcast to the expansion join; a larger one is shuffle-joined.
+BROADCAST_TICKS_MAX = 1_000_000
 
 
 def snapshot_ticks(readings: DataFrame, interval_ms: int = DAY_MS, time_col: str = "t_ms") -> DataFrame:
@@ -46,7 +48,7 @@ def snapshots(readings: DataFrame, interval_ms: int = DAY_MS, keep: str = "last"
         F.lead("_k").over(w).alias("_next_k"),
     )
     ticks = snapshot_ticks(readings, interval_ms, time_col)
-    last_tick = ticks.agg(F.max("_k")).first()[0]
+    last_tick, n_ticks = ticks.agg(F.max("_k"), F.count("*")).first()
     if last_tick is None:
         return readings.sparkSession.createDataFrame(
             [], "tick_ms bigint, meter_id string, item_type string, point_id string, value double, ts_ms bigint, status int"
@@ -58,7 +60,9 @@ def snapshots(readings: DataFrame, interval_ms: int = DAY_MS, keep: str = "last"
             F.sequence(F.col("_k"), F.coalesce(F.col("_next_k") - 1, F.lit(last_tick)).cast("bigint"))
         ).alias("_tick_k"),
     )
-    out = expanded.join(F.broadcast(ticks.withColumnRenamed("_k", "_tick_k")), "_tick_k")
+    tick_keys = ticks.withColumnRenamed("_k", "_tick_k")
+    # One tick per interval with a repeat: bounded by the span over the interval, and counted.
+    out = expanded.join(F.broadcast(tick_keys) if n_ticks <= BROADCAST_TICKS_MAX else tick_keys, "_tick_k")
     return out.select(
         ((F.col("_tick_k") + 1) * F.lit(interval_ms)).cast("bigint").alias("tick_ms"),
         *KEY_COLS,

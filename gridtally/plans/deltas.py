@@ -112,3 +112,11 @@ JOIN walked l ON l.meter_id = a.meter_id AND l.item_type IS NOT DISTINCT FROM a.
 JOIN walked f ON f.meter_id = a.meter_id AND f.item_type IS NOT DISTINCT FROM a.item_type AND f.rn = a.anchor_rn + 1
 WHERE a.last_rn > a.anchor_rn
 """
+REALTIME_STORE_SQL = READINGS_SQL + anchor_walk_sql() + """
+SELECT topic, kpartition, koffset, meter_id, item_type, point_id, delta, ts_ms, elapsed_ms,
+       1 AS status, '' AS time_type, TIMESTAMP '1970-01-01 00:00:00' AS record_ts
+FROM walked WHERE accepted
+"""
+PERIOD_DELTAS_SQL = " UNION ALL ".join(
+    f"SELECT * FROM ({sql})" for sql in (REALTIME_DELTAS_SQL, HOURLY_DELTAS_SQL, DAILY_DELTAS_SQL)
+)

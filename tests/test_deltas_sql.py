@@ -8,6 +8,8 @@ from tests.compare import assert_same_rows
 CASES = [
     ("readings_canonical", P.readings_canonical, P.READINGS_CANONICAL_SQL),
     ("realtime", P.realtime_energy, P.REALTIME_DELTAS_SQL),
+    ("realtime_store", P.realtime_energy_store, P.REALTIME_STORE_SQL),
+    ("period", P.period_energy, P.PERIOD_DELTAS_SQL),
     ("hourly", P.hourly_energy, P.HOURLY_DELTAS_SQL),
     ("daily", P.daily_energy, P.DAILY_DELTAS_SQL),
     ("rejected", P.rejected_readings_audit, P.REJECTED_READINGS_SQL),
