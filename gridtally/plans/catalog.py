@@ -42,3 +42,25 @@ def catalog_sync_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Creates rejected because their route already existed."""
     _, rejected = C.apply_changes(routes(spark, folder), read_table(spark, folder, "route_changes"))
     return rejected
+
+
+# --- reference SQL (DuckDB), with the default parameters ---------------------------------------
+
+CATALOG_FILTER_PROJECT_SQL = """
+SELECT route_id, name, route_type, project_id, status, stream_id FROM msg_routes WHERE status = 1
+"""
+CATALOG_GROUP_HAVING_SQL = """
+SELECT project_id, route_type, count(*) AS n_routes FROM msg_routes
+GROUP BY project_id, route_type HAVING count(*) >= 2
+"""
+CATALOG_ORDER_PAGE_SQL = """
+SELECT * FROM (
+    SELECT row_number() OVER (ORDER BY updated_at DESC, route_id) AS position, route_id, name, updated_at,
+           count(*) OVER () AS total
+    FROM msg_routes
+) WHERE position BETWEEN 1 AND 50
+"""
+CATALOG_JOIN_SQL = """
+SELECT r.route_id, r.name, r.stream_id, s.sub_id, s.channel_id, s.topic_filter
+FROM msg_routes r LEFT JOIN subscriptions s ON r.stream_id = s.stream_id
+"""

@@ -120,3 +120,9 @@ FROM walked WHERE accepted
 PERIOD_DELTAS_SQL = " UNION ALL ".join(
     f"SELECT * FROM ({sql})" for sql in (REALTIME_DELTAS_SQL, HOURLY_DELTAS_SQL, DAILY_DELTAS_SQL)
 )
+# With the default cut: the start of the last day of record times.
+DELTA_INCREMENTAL_SLICE_SQL = READINGS_SQL + anchor_walk_sql() + """
+SELECT topic, kpartition, koffset, meter_id, item_type, point_id, delta, ts_ms, elapsed_ms,
+       1 AS status, 'realtime' AS time_type
+FROM walked WHERE accepted AND record_ts >= (SELECT date_trunc('day', max(record_ts)) FROM readings)
+"""
