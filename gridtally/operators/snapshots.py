@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridtally.session import materialize
+
 KEY_COLS = ("meter_id", "item_type")
 DAY_MS = 86_400_000
 # Largest tick set that is broadcast to the expansion join; a larger one is shuffle-joined.
@@ -36,6 +38,10 @@ def snapshots(readings: DataFrame, interval_ms: int = DAY_MS, keep: str = "last"
     if keep not in ("first", "last"):
         raise ValueError("keep must be 'first' or 'last'")
     agg = F.max if keep == "last" else F.min
+    # The readings feed the interval summaries, the tick set and its bounds: written once.
+    readings = materialize(
+        readings.select(*KEY_COLS, "koffset", "topic", "kpartition", "point_id", "value", "ts_ms", time_col), "snapshot-input"
+    )
     rows = readings.withColumn("_k", F.floor(F.col(time_col) / F.lit(interval_ms)).cast("bigint"))
     per_interval = rows.groupBy(*KEY_COLS, "_k").agg(
         agg(F.struct("koffset", "topic", "kpartition", "point_id", "value", "ts_ms")).alias("_r")
