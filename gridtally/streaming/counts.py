@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from gridtally.operators.counts import encode_count
 from gridtally.streaming.deltas import after_record
 
 COUNT_STATE_SCHEMA = "n bigint, last_koffset bigint, last_topic string, last_kpartition int"
@@ -51,3 +52,8 @@ def count_by_key_stream(records: DataFrame) -> DataFrame:
             timeoutConf=GroupStateTimeout.NoTimeout,
         )
     )
+
+
+def count_changelog_stream(records: DataFrame) -> DataFrame:
+    """The running counts as changelog records: key text and the count as 8 big-endian bytes."""
+    return count_by_key_stream(records).select("key_text", encode_count(F.col("n")).alias("value"))

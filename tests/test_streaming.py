@@ -114,3 +114,30 @@ def test_tumbling_stream_emits_closed_windows(spark, tmp_path):
     assert emitted[("m2", None, 0)] == (32.0, 1)
     assert ("m1", "elec", 10_000_000) not in emitted
     assert all(r.mean == r.sum / r["count"] for r in got)
+
+
+def test_count_changelog_survives_a_restart(spark, tmp_path):
+    from gridtally.operators.counts import decode_count
+    from gridtally.streaming.counts import count_changelog_stream
+
+    folder = split_landed(sf_dir("sf0.01"), str(tmp_path / "all"), parts=4)
+    live = tmp_path / "live" / "meter_log"
+    live.mkdir(parents=True)
+    files = sorted((tmp_path / "all" / "meter_log").iterdir())
+    out, name = str(tmp_path / "changelog"), f"changelog-{uuid.uuid4().hex}"
+
+    def run():
+        stream = landed_stream(spark, str(tmp_path / "live"), "meter_log", max_files_per_trigger=1)
+        write_changelog(count_changelog_stream(stream), out, name).awaitTermination()
+
+    for f in files[:2]:
+        os.link(f, live / f.name)
+    run()
+    for f in files[2:]:
+        os.link(f, live / f.name)
+    run()
+    current = latest_per_key(spark.read.parquet(out), ["key_text"])
+    assert current.where(F.length("value") != 8).count() == 0
+    got = current.select("key_text", decode_count(F.col("value")).alias("n")).toPandas()
+    expected = count_by_key(drop_copies(spark.read.parquet(os.path.join(folder, "meter_log")))).toPandas()
+    assert_same_rows(got, expected)
