@@ -177,10 +177,10 @@ def tenant_sessions(
     kept = W.flag_late(r, "t_ms", F.col("t_ms") + F.lit(gap_ms + grace_ms), 0, strict=True).where(~F.col("is_late"))
     tagged = TN.join_tags_as_of(kept.drop("is_late", "running_max_ms"), tag_records(spark, folder))
     sess = W.sessions(tagged, ("item_type",), gap_ms, shift=12)
-    latest = sess.groupBy("item_type", "session_start_ms", "point_id").agg(
-        F.max(F.struct("t_ms", "koffset", "topic", "kpartition")).alias("_latest")
-    )
-    out = sess.join(latest, ["item_type", "session_start_ms", "point_id"], "left")
+    # A packed key, so a null item type or point id matches itself in the join back.
+    sess = sess.withColumn("_point_key", pack_key(("item_type", "session_start_ms", "point_id")))
+    latest = sess.groupBy("_point_key").agg(F.max(F.struct("t_ms", "koffset", "topic", "kpartition")).alias("_latest"))
+    out = sess.join(latest, "_point_key", "left")
     return out.select(
         "item_type",
         "session_start_ms",
