@@ -3,6 +3,7 @@ item type over the kept rows, and the latest reading of each point within its se
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from gridtally.plans import meters as M
 from tests.compare import assert_same_rows
@@ -10,7 +11,9 @@ from tests.compare import assert_same_rows
 GAP_MS, GRACE_MS = 5000, 30000
 
 
-def test_tenant_sessions_by_brute_force(spark, folder):
+@pytest.mark.parametrize("which", ["folder", "odd_folder"])
+def test_tenant_sessions_by_brute_force(spark, request, which):
+    folder = request.getfixturevalue(which)
     rows = M.join_tenant_asof(spark, folder).toPandas()
     rows["t"] = (pd.to_datetime(rows["record_ts"], utc=True).astype("int64") // 1_000_000).astype(np.int64)
     kept = []
