@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -32,35 +35,63 @@ def local_session(app: str = "gridtally", cores: int = 8, shuffle_partitions: in
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the cluster in ``spark.checkpoint.dir``.
 
-    On a cluster the setting points at shared storage and is read as it is.  Only where it is
-    unset, as in a local test session, a fresh private folder is created and recorded.
+    On a cluster the setting points at storage that the driver and every executor share, and a
+    missing setting is an error: a folder of one machine would lose the others' files.  Only a
+    session whose executor is the driver's own process gets a fresh private folder.
     """
     current = spark.conf.get(CHECKPOINT_CONF, None)
     if current:
-        spark.sparkContext.setCheckpointDir(current)
         return current
+    master = spark.sparkContext.master
+    if not re.match(r"local(\[|$)", master):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all of {master} shares")
     folder = tempfile.mkdtemp(prefix="gridtally-ckpt-")
     spark.conf.set(CHECKPOINT_CONF, folder)
-    spark.sparkContext.setCheckpointDir(folder)
     return folder
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path under the checkpoint folder for intermediate tables a job writes itself."""
-    return os.path.join(checkpoint_dir(spark), name)
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}"
 
 
-def materialize(df, label: str):
+_written: list[str] = []
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once as Parquet under the checkpoint folder and read it back.
 
     Cuts the lineage where a plan branches, so an expensive input (JSON decoding, an earlier
     scan) is computed once and its readers get column pruning and filter pushdown.  The
     folder is new for every call; it lives in the shared checkpoint location, so a lost
-    executor does not lose it.
+    executor does not lose it.  ``intermediates`` removes such tables once a result is written.
     """
-    import uuid
-
     spark = df.sparkSession
     path = scratch_path(spark, f"{label}-{uuid.uuid4().hex}")
+    _written.append(path)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def _remove(spark: SparkSession, paths: list[str]) -> None:
+    jvm = spark.sparkContext._jvm
+    for path in paths:
+        target = jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+        _written.remove(path)
+
+
+@contextmanager
+def intermediates(spark: SparkSession) -> Iterator[None]:
+    """Remove on leaving the intermediate tables that jobs wrote within the block.
+
+    Write the job's result inside the block, since its plan reads those tables::
+
+        with intermediates(spark):
+            energy_chain(spark, folder).write.parquet(target)
+    """
+    before = len(_written)
+    try:
+        yield
+    finally:
+        _remove(spark, _written[before:])

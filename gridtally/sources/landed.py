@@ -7,8 +7,6 @@ the table (``meter_log``, ``tag_log``, ``device_messages``, ...).  Reads go thro
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 TABLE_NAMES = (
@@ -23,8 +21,8 @@ TABLE_NAMES = (
 
 
 def table_path(folder: str, name: str) -> str:
-    path = os.path.join(folder, f"{name}.parquet")
-    return path if os.path.exists(path) else os.path.join(folder, name)
+    """Where table ``name`` lies; the folder may be in any store that Spark reads."""
+    return f"{folder.rstrip('/')}/{name}.parquet"
 
 
 # Record identity of the landed tables whose rows are decoded one by one.  Hash partitioning
