@@ -82,6 +82,12 @@ def _reachable(percent: int, one: Column, other: Column, most: Column) -> Column
     return 100 * most >= percent * (one + other - most)
 
 
+def _first_shared() -> Column:
+    """Whether sides ``a`` and ``b`` of a join share no key before the one they are joined on."""
+    before = lambda side: F.slice(f"{side}.keys", F.lit(1), F.array_position(f"{side}.keys", F.col(f"{side}.key")).cast("int") - 1)
+    return ~F.exists(F.zip_with(before("a"), before("b"), lambda x, y: x == y), lambda equal: equal)
+
+
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose sets reach the threshold, by counting their common tokens."""
     side = lambda name: sets.select(F.col("id").alias(name), F.col("tokens").alias(f"tokens_{name}"))
@@ -126,9 +132,9 @@ def group_near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text
 
     parts = able.join(joined.withColumnRenamed("node", "id"), "id", "left").withColumn("part", F.coalesce("component", "id")).drop("component")
     split = parts.groupBy("key").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least < most").select("key")
-    parts = materialize(parts.join(split, "key"), "unconnected-sets")
-    across = parts.alias("a").join(parts.alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.part") < F.col("b.part")) & fits())
-    rest = _links(across.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct(), sets, percent)
+    parts = materialize(parts.join(split, "key").join(distinct.select("id", "keys"), "id"), "unconnected-sets")
+    across = parts.alias("a").join(parts.alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.part") < F.col("b.part")) & fits() & _first_shared())
+    rest = _links(across.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")), sets, percent)
     found = connected_components(near.unionByName(rest))
 
     named = distinct.join(found, distinct["id"] == found["node"], "left").select("f1", "f2", F.coalesce("component", "id").alias("component_id"))
