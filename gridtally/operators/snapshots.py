@@ -3,8 +3,9 @@
 Whenever a known meter reports again, a snapshot of every meter's stored value is emitted.
 Here the grid is epoch-aligned intervals of ``interval_ms``: each interval that holds a repeat
 (a reading whose key has one with a smaller ``koffset``) gets a tick at its end, and the tick
-reports, for every key with a reading before the tick, either its latest reading (``keep =
-"last"``, largest ``koffset``) or its first (``keep = "first"``, smallest ``koffset``).
+reports, for every key with a reading before the tick, either its latest reading up to then
+(``keep = "last"``, largest ``koffset``) or the first that ever arrived (``keep = "first"``,
+smallest ``koffset``), which no later tick replaces.
 
 The result is long: one row per (tick, key).  Per key, each interval with readings is
 summarised with a ``groupBy`` (partial aggregation), a small window over those summaries
@@ -28,8 +29,10 @@ BROADCAST_TICKS_MAX = 1_000_000
 
 def snapshot_ticks(readings: DataFrame, interval_ms: int = DAY_MS, time_col: str = "t_ms") -> DataFrame:
     """Interval indexes ``k`` whose interval holds a repeat; the tick is at ``(k+1)*interval``."""
-    first = readings.groupBy(*KEY_COLS).agg(F.min("koffset").alias("_first_koffset"))
-    repeats = readings.join(first, list(KEY_COLS)).where(F.col("koffset") > F.col("_first_koffset"))
+    first = readings.groupBy(*KEY_COLS).agg(F.min("koffset").alias("_first_koffset")).alias("f")
+    # Keys may lack an item type, and such keys repeat like others.
+    same_key = [F.col(f"r.{c}").eqNullSafe(F.col(f"f.{c}")) for c in KEY_COLS]
+    repeats = readings.alias("r").join(first, same_key).where(F.col("koffset") > F.col("_first_koffset"))
     return repeats.select(F.floor(F.col(time_col) / F.lit(interval_ms)).cast("bigint").alias("_k")).distinct()
 
 
@@ -47,10 +50,11 @@ def snapshots(readings: DataFrame, interval_ms: int = DAY_MS, keep: str = "last"
         agg(F.struct("koffset", "topic", "kpartition", "point_id", "value", "ts_ms")).alias("_r")
     )
     w = Window.partitionBy(*KEY_COLS).orderBy("_k")
+    until = 0 if keep == "last" else Window.unboundedFollowing
     carried = per_interval.select(
         *KEY_COLS,
         "_k",
-        agg("_r").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_stored"),
+        agg("_r").over(w.rowsBetween(Window.unboundedPreceding, until)).alias("_stored"),
         F.lead("_k").over(w).alias("_next_k"),
     )
     ticks = snapshot_ticks(readings, interval_ms, time_col)

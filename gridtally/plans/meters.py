@@ -635,9 +635,13 @@ SELECT t.tick_ms, r.meter_id, r.item_type,
 FROM ticks t JOIN snap_rows r ON r.t_ms < t.tick_ms GROUP BY t.tick_ms, r.meter_id, r.item_type
 """
 
-CUSTOM_SNAPSHOT_SQL = READINGS_SQL + _SNAPSHOT + """
-SELECT t.tick_ms, r.meter_id, r.item_type,
-       arg_min(r.point_id, row(r.koffset, r.topic, r.kpartition)) AS point_id,
-       arg_min(r.value, row(r.koffset, r.topic, r.kpartition)) AS value, 1 AS status
-FROM ticks t JOIN snap_rows r ON r.t_ms < t.tick_ms GROUP BY t.tick_ms, r.meter_id, r.item_type
+CUSTOM_SNAPSHOT_SQL = READINGS_SQL + _SNAPSHOT + """,
+first_rows AS (
+  SELECT meter_id, item_type, min(t_ms) AS seen_ms,
+         arg_min(point_id, row(koffset, topic, kpartition)) AS point_id,
+         arg_min(value, row(koffset, topic, kpartition)) AS value
+  FROM snap_rows GROUP BY meter_id, item_type
+)
+SELECT t.tick_ms, r.meter_id, r.item_type, r.point_id, r.value, 1 AS status
+FROM ticks t JOIN first_rows r ON r.seen_ms < t.tick_ms
 """
