@@ -68,7 +68,7 @@ def weight_parts(weights: dict[str, float], total: int = 1000) -> dict[str, int]
     return {source: max(1, round(total * weight / whole)) for source, weight in weights.items()}
 
 
-def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, id: str = "doc_id", source: str = "source", block_rows: int = 32, slice_rows: int = 50_000) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, id: str = "doc_id", source: str = "source", block_rows: int = 32, slice_rows: int = 2_000) -> DataFrame:
     """``docs`` with ``position``, each row's place in the mixed order, and its ``slot``.
 
     Within a source rows are shuffled by a hash of their id and cut into blocks of
