@@ -7,6 +7,8 @@ the table (``meter_log``, ``tag_log``, ``device_messages``, ...).  Reads go thro
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 TABLE_NAMES = (
@@ -21,8 +23,12 @@ TABLE_NAMES = (
 
 
 def table_path(folder: str, name: str) -> str:
-    """Where table ``name`` lies; the folder may be in any store that Spark reads."""
-    return f"{folder.rstrip('/')}/{name}.parquet"
+    """Where table ``name`` lies; the folder may be in any store that Spark reads.
+
+    Tables end in ``.parquet``; a local folder may also hold them under their plain names.
+    """
+    plain = f"{folder.rstrip('/')}/{name}"
+    return plain if os.path.isdir(plain) else f"{plain}.parquet"
 
 
 # Record identity of the landed tables whose rows are decoded one by one.  Hash partitioning
