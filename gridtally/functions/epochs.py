@@ -70,6 +70,11 @@ def local_day_number(ts_ms: Column, zone: str) -> Column:
     return floor_div(ts_ms + F.lit(zone_offset_ms(zone)), MS_PER_DAY)
 
 
+def local_week_number(ts_ms: Column, zone: str) -> Column:
+    """Weeks since the one that holds 1970-01-01, a Thursday; they begin on Mondays in ``zone``."""
+    return floor_div(local_day_number(ts_ms, zone) + 3, 7)
+
+
 def local_date(ts_ms: Column, zone: str) -> Column:
     """The time's calendar date in ``zone``."""
     return F.date_from_unix_date(local_day_number(ts_ms, zone).cast("int"))
@@ -105,7 +110,8 @@ def period_bucket(ts_ms: Column, period: str, boundary: str = "calendar", zone:
 
     ``calendar`` compares truncated times (hours since the epoch, or days since the epoch in
     ``zone``).  ``field`` compares the calendar field alone: the UTC hour of day, or the day
-    of month in ``zone``, so an anchor at hour 23 or on the 31st blocks its key.
+    of month in ``zone``, so an anchor at hour 23 or on the 31st blocks its key.  Weeks have no
+    such field and always compare weeks since the epoch.
     """
     if boundary not in ("calendar", "field"):
         raise ValueError("boundary must be 'calendar' or 'field'")
@@ -115,4 +121,6 @@ def period_bucket(ts_ms: Column, period: str, boundary: str = "calendar", zone:
         if boundary == "calendar":
             return local_day_number(ts_ms, zone)
         return F.dayofmonth(local_date(ts_ms, zone)).cast("bigint")
-    raise ValueError("period must be 'hourly' or 'daily'")
+    if period == "weekly":
+        return local_week_number(ts_ms, zone)
+    raise ValueError("period must be 'hourly', 'daily' or 'weekly'")

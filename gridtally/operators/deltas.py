@@ -2,7 +2,7 @@
 
 Every meter key ``(meter_id, item_type)`` keeps an *anchor*: the last accepted reading.  The
 first reading of a key becomes the anchor and emits nothing.  A later reading is accepted when
-its value is at least the anchor's (and, for hourly and daily deltas, when it falls in a later
+its value is at least the anchor's (and, for hourly, daily and weekly deltas, when it falls in a later
 period); it then emits ``value - anchor.value`` and the elapsed time, and becomes the anchor.
 A lower reading changes nothing, so after a register reset a key stays silent until it regains
 its old level.  Rows are taken in arrival order: ``koffset``, then ``topic``, ``kpartition``.
@@ -13,25 +13,20 @@ largest value among all earlier rows, ties going to the latest arrival: a runnin
 ``struct(value, koffset, topic, kpartition, ...)``.  That runs as the parallel prefix scan of
 ``operators.scan``, entirely in the JVM and without funnelling a hot meter into one task.
 
-Hourly and daily deltas also require a later period than the anchor's, which breaks that
-identity; they run a sequential scan over rows hash-partitioned by key and sorted by arrival,
-streamed through ``mapInPandas`` with constant state per key.
+Hourly, daily and weekly deltas also require a later period than the anchor's, which breaks that
+identity; they walk each key's readings in order, as ``operators.anchors`` describes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridtally.functions.epochs import period_bucket
+from gridtally.operators.anchors import ARRIVAL, KEY_COLS, anchor_steps, deltas_of
 from gridtally.operators.scan import DEFAULT_SHIFT, pack_key, running_max
 
-KEY_COLS = ("meter_id", "item_type")
-ARRIVAL = ("koffset", "topic", "kpartition")
 SCAN_KEY = "_meter_key"
 
 DELTA_COLUMNS = (
@@ -146,113 +141,18 @@ def stalled_meters(readings: DataFrame) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------------------------------------
-# Period deltas: a sequential scan per key.
-
-PERIOD_SCHEMA = (
-    "topic string, kpartition int, koffset bigint, time_type string, meter_id string, "
-    "item_type string, point_id string, delta double, ts_ms bigint, elapsed_ms bigint, status int"
-)
-
-
-def _chain_scan(chains: Sequence[str]):
-    """A ``mapInPandas`` function running one anchor per chain over key-sorted rows.
-
-    Rows arrive sorted by key, then arrival; the state (one anchor per chain) is reset when the
-    key changes and carried across Arrow batches, so memory stays constant per task.  Adjacent
-    rows with the same record id are landed copies and are skipped.
-    """
-    chain_list = list(chains)
-
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current_key = object()
-        last_id = None
-        anchors: list = [None] * len(chain_list)
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            mids = pdf["meter_id"].to_numpy(dtype=object)
-            items = pdf["item_type"].to_numpy(dtype=object)
-            topics = pdf["topic"].to_numpy(dtype=object)
-            parts = pdf["kpartition"].to_numpy()
-            offs = pdf["koffset"].to_numpy()
-            vals = pdf["value"].to_numpy(dtype=np.float64)
-            tss = pdf["ts_ms"].to_numpy()
-            points = pdf["point_id"].to_numpy(dtype=object)
-            buckets = [pdf[f"_bucket_{c}"].to_numpy() if c != "realtime" else None for c in chain_list]
-            out_idx: list[int] = []
-            out_chain: list[str] = []
-            out_delta: list[float] = []
-            out_elapsed: list[int] = []
-            for i in range(len(pdf)):
-                key = (mids[i], items[i])
-                rid = (offs[i], topics[i], parts[i])
-                if key != current_key:
-                    current_key = key
-                    anchors = [None] * len(chain_list)
-                elif rid == last_id:
-                    continue
-                last_id = rid
-                v = vals[i]
-                for c, name in enumerate(chain_list):
-                    b = None if buckets[c] is None else buckets[c][i]
-                    anchor = anchors[c]
-                    if anchor is None:
-                        anchors[c] = (v, tss[i], b)
-                    elif v >= anchor[0] and (b is None or b > anchor[2]):
-                        out_idx.append(i)
-                        out_chain.append(name)
-                        out_delta.append(v - anchor[0])
-                        out_elapsed.append(int(tss[i] - anchor[1]))
-                        anchors[c] = (v, tss[i], b)
-            if out_idx:
-                idx = np.asarray(out_idx, dtype=np.int64)
-                yield pd.DataFrame(
-                    {
-                        "topic": topics[idx],
-                        "kpartition": parts[idx].astype(np.int32),
-                        "koffset": offs[idx].astype(np.int64),
-                        "time_type": out_chain,
-                        "meter_id": mids[idx],
-                        "item_type": items[idx],
-                        "point_id": points[idx],
-                        "delta": np.asarray(out_delta, dtype=np.float64),
-                        "ts_ms": tss[idx].astype(np.int64),
-                        "elapsed_ms": np.asarray(out_elapsed, dtype=np.int64),
-                        "status": np.ones(len(idx), dtype=np.int32),
-                    }
-                )
-
-    return scan
-
-
 def period_deltas(
     readings: DataFrame,
     chains: Sequence[str] = ("hourly",),
     boundary: str = "calendar",
     zone: str = "+08:00",
 ) -> DataFrame:
-    """Deltas of the named chains (``realtime``, ``hourly``, ``daily``) from one scan.
+    """Deltas of the named chains (``realtime``, ``hourly``, ``daily``, ``weekly``) from one pass.
 
     Each chain keeps its own anchor per key; a rejection in one chain never moves another.
-    Buckets are computed as Spark columns, so the scan only compares numbers.  Landed copies
-    may be present: they are adjacent after the sort and skipped.
+    Landed copies may be present and count once.
     """
-    cols = ["topic", "kpartition", "koffset", "meter_id", "item_type", "point_id", "value", "ts_ms"]
-    df = readings.select(*cols)
-    for c in chains:
-        if c == "hourly":
-            df = df.withColumn("_bucket_hourly", period_bucket(F.col("ts_ms"), "hourly", boundary, zone))
-        elif c == "daily":
-            df = df.withColumn("_bucket_daily", period_bucket(F.col("ts_ms"), "daily", boundary, zone))
-        elif c != "realtime":
-            raise ValueError(f"unknown chain {c!r}")
-    ordered = df.repartition(*KEY_COLS).sortWithinPartitions(*KEY_COLS, *ARRIVAL)
-    return ordered.mapInPandas(_chain_scan(chains), PERIOD_SCHEMA)
-
-
-def deltas_with_label(deltas: DataFrame, time_type: str) -> DataFrame:
-    return deltas.select(*[c for c in DELTA_COLUMNS if c != "time_type"], F.lit(time_type).alias("time_type"))
+    return deltas_of(anchor_steps(readings, chains, boundary, zone))
 
 
 def with_anchor_by(

@@ -1,9 +1,8 @@
 """Running counts of records per raw key text, as a stateful stream.
 
-The state of a key text is its count and the id of the last record counted.  A key's records
-lie in one topic partition and arrive in offset order, so a record id at or below the last one
-is a landed copy or a redelivery and is not counted again.  The state is one row per key, and
-no record is dropped for its record time.
+The state of a key text is its count and the last offset counted in each topic partition.  Offsets
+rise within a partition, so a record at or below the last one is a landed copy or a redelivery
+and is not counted again.  No record is dropped for its record time.
 """
 
 from __future__ import annotations
@@ -16,25 +15,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from gridtally.operators.counts import encode_count
-from gridtally.streaming.deltas import after_record
+from gridtally.streaming.deltas import unseen
 
-COUNT_STATE_SCHEMA = "n bigint, last_koffset bigint, last_topic string, last_kpartition int"
+COUNT_STATE_SCHEMA = "n bigint, last_offsets map<string,bigint>"
 COUNT_OUTPUT_SCHEMA = "key_text string, n bigint"
-RECORD_ID = ["koffset", "topic", "kpartition"]
 
 
 def _count(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(batches), ignore_index=True)
-    pdf = pdf.sort_values(RECORD_ID, kind="stable").drop_duplicates(RECORD_ID)
-    n = 0
-    if state.exists:
-        n, last_k, last_t, last_p = state.get
-        pdf = pdf[after_record(pdf, last_k, last_t, last_p)]
-    if pdf.empty:
+    n, last_offsets = state.get if state.exists else (0, {})
+    last_offsets = dict(last_offsets)
+    records = unseen(pd.concat(list(batches), ignore_index=True), last_offsets)
+    if records.empty:
         return
-    n += len(pdf)
-    last = pdf.iloc[-1]
-    state.update((int(n), int(last["koffset"]), str(last["topic"]), int(last["kpartition"])))
+    n += len(records)
+    state.update((n, last_offsets))
     yield pd.DataFrame({"key_text": [key[0]], "n": [n]})
 
 

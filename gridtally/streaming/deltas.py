@@ -1,113 +1,74 @@
-"""Realtime deltas as a stateful stream.
+"""Deltas of every period as a stateful stream.
 
-Each meter key ``(meter_id, item_type)`` keeps its anchor (the last accepted reading) and the
-record id of the last record it processed in the streaming state.  A micro-batch's rows of a
-key are taken in arrival order; a record id at or below the last processed one is a landed
-copy or a redelivery and is skipped.  The realtime rule is applied vectorised: the anchor
-before a row is the running maximum of the values before it (accepted values never decrease
-and rejected ones lie below the anchor), ties going to the latest row.
+The state of a meter key ``(meter_id, item_type)`` is one anchor for each chain and the last
+offset taken from each topic partition.  Offsets rise within a partition, so a record at or
+below the last one is a landed copy or a redelivery and is not taken again; offsets of different
+partitions are never compared.  The state lives in the checkpoint of the query, which a restarted
+query reads, so no delta is lost or repeated.
 
-One group holds one key's rows of one micro-batch, so its size is bounded by the trigger
-(``maxFilesPerTrigger`` or the source's own limit), not by the table.
+One group holds one key's readings of one micro-batch.  Its size is bounded by how much the
+source reads at a time, not by the table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from gridtally.operators.deltas import ARRIVAL, KEY_COLS
+from gridtally.operators.anchors import ARRIVAL, KEY_COLS, READING_NAMES, STEP, deltas_of, offer, steps_frame, with_periods
 
-DELTA_STREAM_SCHEMA = (
-    "topic string, kpartition int, koffset bigint, meter_id string, item_type string, point_id string, "
-    "delta double, ts_ms bigint, elapsed_ms bigint, status int, time_type string"
-)
-ANCHOR_STATE_SCHEMA = (
-    "a_value double, a_ts_ms bigint, last_koffset bigint, last_topic string, last_kpartition int"
-)
-INPUT_COLUMNS = ("topic", "kpartition", "koffset", "meter_id", "item_type", "point_id", "value", "ts_ms")
+STATE = "anchor_values array<double>, anchor_ts_ms array<bigint>, anchor_periods array<bigint>, last_offsets map<string,bigint>"
 
 
-def after_record(pdf: pd.DataFrame, koffset: int, topic: str, kpartition: int) -> np.ndarray:
-    """Rows whose record id ``(koffset, topic, kpartition)`` comes after the given one."""
-    k = pdf["koffset"].to_numpy()
-    t = pdf["topic"].to_numpy(dtype=object)
-    p = pdf["kpartition"].to_numpy()
-    return (k > koffset) | ((k == koffset) & ((t > topic) | ((t == topic) & (p > kpartition))))
+def unseen(records: pd.DataFrame, last_offsets: dict[str, int]) -> pd.DataFrame:
+    """The records beyond the last offset of their topic partition, once each and in order of
+    arrival; ``last_offsets`` moves on to them."""
+    records = records.sort_values(list(ARRIVAL)).drop_duplicates(list(ARRIVAL))
+    places = records["topic"] + "/" + records["kpartition"].astype(str)
+    fresh = records["koffset"] > places.map(last_offsets).fillna(-1)
+    last_offsets.update({place: int(offset) for place, offset in records["koffset"][fresh].groupby(places[fresh]).max().items()})
+    return records[fresh]
 
 
-def advance_anchor(time_type: str = "realtime"):
-    """The ``applyInPandasWithState`` function of the realtime rule, labelling output rows."""
-
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(batches), ignore_index=True)
-        pdf = pdf.sort_values(list(ARRIVAL), kind="stable").drop_duplicates(list(ARRIVAL))
+def _advance(chains: Sequence[str]):
+    def advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        anchors: list = [None] * len(chains)
+        last_offsets: dict[str, int] = {}
         if state.exists:
-            a_value, a_ts, last_k, last_t, last_p = state.get
-            pdf = pdf[after_record(pdf, last_k, last_t, last_p)]
-        else:
-            a_value = a_ts = None
-        if pdf.empty:
-            return
-        values = pdf["value"].to_numpy(dtype=np.float64)
-        ts = pdf["ts_ms"].to_numpy(dtype=np.int64)
-        if a_value is None:
-            # The key's first reading becomes the anchor and emits nothing.
-            seed_v, seed_ts, values_in, ts_in, rows = values[0], ts[0], values[1:], ts[1:], pdf.iloc[1:]
-        else:
-            seed_v, seed_ts, values_in, ts_in, rows = a_value, a_ts, values, ts, pdf
-        full_v = np.concatenate([[seed_v], values_in])
-        full_ts = np.concatenate([[seed_ts], ts_in])
-        prev_max = np.maximum.accumulate(full_v)[:-1]
-        accepted = values_in >= prev_max
-        # Index (into full_*) of the anchor in force before each row: the last accepted row
-        # before it, or the seed.
-        marks = np.where(np.concatenate([[True], accepted]), np.arange(len(full_v)), 0)
-        anchor_idx = np.maximum.accumulate(marks)[:-1]
-        last = pdf.iloc[-1]
-        final = int(np.maximum.accumulate(marks)[-1])
-        state.update((float(full_v[final]), int(full_ts[final]), int(last["koffset"]), str(last["topic"]), int(last["kpartition"])))
-        if not accepted.any():
+            *held, offsets = state.get
+            anchors, last_offsets = list(zip(*held, strict=True)), dict(offsets)
+        readings = unseen(pd.concat(list(batches), ignore_index=True), last_offsets)
+        if readings.empty:
             return
-        out = rows[accepted]
-        idx = anchor_idx[accepted]
-        yield pd.DataFrame(
-            {
-                "topic": out["topic"].to_numpy(dtype=object),
-                "kpartition": out["kpartition"].to_numpy().astype(np.int32),
-                "koffset": out["koffset"].to_numpy().astype(np.int64),
-                "meter_id": out["meter_id"].to_numpy(dtype=object),
-                "item_type": out["item_type"].to_numpy(dtype=object),
-                "point_id": out["point_id"].to_numpy(dtype=object),
-                "delta": values_in[accepted] - full_v[idx],
-                "ts_ms": ts_in[accepted],
-                "elapsed_ms": ts_in[accepted] - full_ts[idx],
-                "status": np.ones(int(accepted.sum()), dtype=np.int32),
-                "time_type": time_type,
-            }
-        )
-
-    return step
+        names = ["value", "ts_ms", *(f"period_{chain}" for chain in chains)]
+        rows = zip(*(readings[name].tolist() for name in names), strict=True)
+        taken = [(i, *step) for i, (value, ts_ms, *periods) in enumerate(rows) for step in offer(anchors, chains, value, ts_ms, periods)]
+        state.update((*map(list, zip(*anchors, strict=True)), last_offsets))
+        if taken:
+            yield steps_frame(readings, taken)
 
+    return advance
 
-def realtime_deltas_stream(readings: DataFrame, time_type: str = "realtime") -> DataFrame:
-    """Realtime deltas of a stream of decoded readings, one row per accepted reading.
 
-    Output rows are final when emitted (append mode).  Null item types form their own key,
-    as in the batch job.
+def deltas_stream(readings: DataFrame, chains: Sequence[str] = ("realtime", "hourly", "daily"), boundary: str = "calendar", zone: str = "+08:00") -> DataFrame:
+    """Labelled deltas of a stream of decoded readings, equal to ``operators.deltas.period_deltas``
+    over all that the stream has read.
+
+    Rows are final when emitted (append mode).  Null item types form their own key.
     """
-    return (
-        readings.select(*INPUT_COLUMNS)
+    rows = with_periods(readings.withColumn("record_us", F.unix_micros("record_ts")), chains, boundary, zone)
+    steps = (
+        rows.select(*READING_NAMES, *(f"period_{chain}" for chain in chains))
         .groupBy(*KEY_COLS)
-        .applyInPandasWithState(
-            advance_anchor(time_type),
-            outputStructType=DELTA_STREAM_SCHEMA,
-            stateStructType=ANCHOR_STATE_SCHEMA,
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
+        .applyInPandasWithState(_advance(tuple(chains)), STEP, STATE, "append", GroupStateTimeout.NoTimeout)
     )
+    return deltas_of(steps)
+
+
+def realtime_deltas_stream(readings: DataFrame, time_type: str = "realtime") -> DataFrame:
+    """Realtime deltas of a stream of decoded readings, labelled ``time_type``."""
+    return deltas_stream(readings, ("realtime",)).withColumn("time_type", F.lit(time_type))
