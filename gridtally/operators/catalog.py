@@ -20,6 +20,8 @@ CATALOG_COLUMNS = (
     "created_at",
     "updated_at",
 )
+#: Ops that decide whether a route is there; ``update`` leaves that as it is.
+PRESENCE_OPS = ("create", "save", "delete", "first_or_create")
 CHANGE_FIELDS = ("name", "route_type", "project_id", "status", "stream_id", "routing_key", "args")
 
 
@@ -61,12 +63,13 @@ def join_subscriptions(routes: DataFrame, subscriptions: DataFrame) -> DataFrame
 
 
 def apply_changes(routes: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Apply a change set in (changed_at, change_id) order; returns (catalog, rejected creates).
+    """Apply a change set in (changed_at, change_id) order; returns (catalog, refused changes).
 
-    Ops: ``create`` inserts when absent, else is rejected; ``save`` inserts or replaces the
+    Ops: ``create`` inserts when absent, else is refused (``exists``); ``save`` inserts or replaces the
     whole row; ``update`` sets the non-null columns of an existing route; ``delete`` removes;
     ``first_or_create`` inserts when absent.  Inserts set ``created_at``; applied creates, saves
-    and updates set ``updated_at``.
+    and updates set ``updated_at``.  Updates and deletes of absent routes are refused (``absent``),
+    and so is any other op (``unknown_op``).  A refused change alters nothing.
 
     The fold is restated relationally.  Only the ops other than ``update`` change presence, so
     presence before each of them comes from a running maximum over them (the blocked scan, so a
@@ -83,10 +86,11 @@ def apply_changes(routes: DataFrame, changes: DataFrame) -> tuple[DataFrame, Dat
         *CHANGE_FIELDS,
     )
     existing = routes.select("route_id", F.lit(True).alias("_initial"))
-    structural = ev.where(F.col("op") != "update").withColumn("_rk", pack_key(("route_id",))).withColumn(
-        "_mark", F.struct("_t", "change_id", (F.col("op") != "delete").alias("present"))
+    marked = ev.withColumn("_rk", pack_key(("route_id",))).withColumn(
+        "_mark", F.when(F.col("op").isin(*PRESENCE_OPS), F.struct("_t", "change_id", (F.col("op") != "delete").alias("present")))
     )
-    scanned = running_max(structural, "_rk", "_t", ("_t", "change_id"), "_mark", "_prev").drop("_rk")
+    # Positions are microseconds, so a block of 2**40 spans about 13 days.
+    scanned = running_max(marked, "_rk", "_t", ("_t", "change_id"), "_mark", "_prev", shift=40).drop("_rk")
     scanned = scanned.join(existing, "route_id", "left").withColumn(
         "_present_before", F.coalesce(F.col("_prev.present"), F.col("_initial"), F.lit(False))
     )
@@ -94,9 +98,13 @@ def apply_changes(routes: DataFrame, changes: DataFrame) -> tuple[DataFrame, Dat
         "_inserts", F.col("op").isin("create", "first_or_create", "save") & ~F.col("_present_before")
     ).withColumn("_defines", F.col("_inserts") | (F.col("op") == "save"))
 
-    rejected = scanned.where((F.col("op") == "create") & F.col("_present_before")).select(
-        "change_id", "route_id", "changed_at", F.lit("exists").alias("reason")
+    reason = (
+        F.when((F.col("op") == "create") & F.col("_present_before"), "exists")
+        .when(F.col("op").isin("update", "delete") & ~F.col("_present_before"), "absent")
+        .when(~F.col("op").isin("update", *PRESENCE_OPS), "unknown_op")
     )
+    refused = scanned.select("change_id", "route_id", "op", "changed_at", reason.alias("reason")).where("reason is not null")
+    scanned = scanned.where(F.col("op").isin(*PRESENCE_OPS))
 
     order = F.struct("_t", "change_id")
     per_route = scanned.groupBy("route_id").agg(
@@ -128,4 +136,4 @@ def apply_changes(routes: DataFrame, changes: DataFrame) -> tuple[DataFrame, Dat
     catalog = merged.select(
         "route_id", *cols, created.alias("created_at"), updated.alias("updated_at")
     ).select(*CATALOG_COLUMNS)
-    return catalog, rejected
+    return catalog, refused

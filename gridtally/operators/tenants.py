@@ -70,6 +70,15 @@ def join_current_tags(readings: DataFrame, tags: DataFrame) -> DataFrame:
     return readings.join(t, list(KEY_COLS), "left")
 
 
+def why_untagged(rows: DataFrame, tag_records: DataFrame, time_col: str = "record_ts") -> DataFrame:
+    """The rows that no tenant's tag was in force for, with ``reason``: ``untagged`` when their key
+    has no tag record at all, ``not_yet`` when all come later, else ``deleted``."""
+    first = tag_records.groupBy(*KEY_COLS).agg(F.min("tag_ts").alias("_first_tag"))
+    loose = join_tags_as_of(rows, tag_records, time_col).where("tenant_id is null").join(first, list(KEY_COLS), "left")
+    reason = F.when(F.col("_first_tag").isNull(), "untagged").when(F.col("_first_tag") > F.col(time_col), "not_yet").otherwise("deleted")
+    return loose.select(*rows.columns, reason.alias("reason"))
+
+
 def join_tags_as_of(readings: DataFrame, tag_records: DataFrame, time_col: str = "record_ts") -> DataFrame:
     """Left-join each reading to the tag record of its key in force at ``time_col``.
 

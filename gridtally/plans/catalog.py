@@ -38,10 +38,10 @@ def catalog_sync(spark: SparkSession, folder: str) -> DataFrame:
     return catalog
 
 
-def catalog_sync_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Creates rejected because their route already existed."""
-    _, rejected = C.apply_changes(routes(spark, folder), read_table(spark, folder, "route_changes"))
-    return rejected
+def route_changes_refused(spark: SparkSession, folder: str) -> DataFrame:
+    """The changes that the catalog sync refuses, with the reason, so that senders can correct them."""
+    _, refused = C.apply_changes(routes(spark, folder), read_table(spark, folder, "route_changes"))
+    return refused
 
 
 # --- reference SQL (DuckDB), with the default parameters ---------------------------------------

@@ -94,3 +94,4 @@ def anchor_walk_sql(bucket_sql: str | None = None) -> str:
 
 HOUR_BUCKET_SQL = "floor(ts_ms / 3600000)"
 DAY_BUCKET_SQL = "floor((ts_ms + 28800000) / 86400000)"
+WEEK_BUCKET_SQL = "floor((floor((ts_ms + 28800000) / 86400000) + 3) / 7)"

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.operators import deltas as D
-from gridtally.plans.common import DAY_BUCKET_SQL, HOUR_BUCKET_SQL, READINGS_SQL, anchor_walk_sql, readings
-from gridtally.sources.envelopes import READING_COLUMNS, decode_readings
+from gridtally.plans.common import DAY_BUCKET_SQL, HOUR_BUCKET_SQL, READINGS_SQL, WEEK_BUCKET_SQL, anchor_walk_sql, readings
+from gridtally.sources.envelopes import READING_COLUMNS, drop_copies, rejected_readings
 from gridtally.sources.landed import read_table
 
 
@@ -41,6 +41,16 @@ def daily_energy(spark: SparkSession, folder: str, boundary: str = "calendar", z
     return out.select(*D.DELTA_COLUMNS)
 
 
+def weekly_energy(spark: SparkSession, folder: str, zone: str = "+08:00") -> DataFrame:
+    """Weekly deltas: accepted readings must fall in a later week (from Monday, in ``zone``)."""
+    return D.period_deltas(readings(spark, folder, drop_landed_copies=False), ("weekly",), zone=zone).select(*D.DELTA_COLUMNS)
+
+
+def readings_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Meter records that no job can use, once each, with the reason and their raw text."""
+    return drop_copies(rejected_readings(read_table(spark, folder, "meter_log")))
+
+
 def period_energy(spark: SparkSession, folder: str, boundary: str = "calendar", zone: str = "+08:00") -> DataFrame:
     """Realtime, hourly and daily deltas from one pass, three independent anchors per key."""
     return D.period_deltas(
@@ -94,6 +104,7 @@ READINGS_CANONICAL_SQL = READINGS_SQL + "SELECT * FROM readings"
 REALTIME_DELTAS_SQL = READINGS_SQL + anchor_walk_sql() + _DELTA_SELECT.format(label="realtime")
 HOURLY_DELTAS_SQL = READINGS_SQL + anchor_walk_sql(HOUR_BUCKET_SQL) + _DELTA_SELECT.format(label="hourly")
 DAILY_DELTAS_SQL = READINGS_SQL + anchor_walk_sql(DAY_BUCKET_SQL) + _DELTA_SELECT.format(label="daily")
+WEEKLY_DELTAS_SQL = READINGS_SQL + anchor_walk_sql(WEEK_BUCKET_SQL) + _DELTA_SELECT.format(label="weekly")
 REJECTED_READINGS_SQL = READINGS_SQL + anchor_walk_sql() + """
 SELECT topic, kpartition, koffset, meter_id, item_type, value, ts_ms,
        prev_value AS anchor_value, prev_koffset AS anchor_koffset, prev_value - value AS "drop"

@@ -14,6 +14,7 @@ from gridtally.operators import deltas as D
 from gridtally.operators import snapshots as S
 from gridtally.operators import tenants as TN
 from gridtally.operators import windows as W
+from gridtally.operators.anchors import anchor_steps, deltas_of
 from gridtally.operators.scan import pack_key, running_max
 from gridtally.plans.common import HOUR_BUCKET_SQL, READINGS_SQL, anchor_walk_sql, readings
 from gridtally.session import scratch_path
@@ -168,6 +169,32 @@ def tenant_daily_consumption(spark: SparkSession, folder: str, zone: str = "+08:
     )
 
 
+def tenant_hourly_consumption(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly consumption per tenant, project and item type.
+
+    Each hourly delta counts wholly in the hour of its reading, for the tenant whose tag was in
+    force when that reading was recorded; the tenant is null where none was.
+    """
+    steps = anchor_steps(readings(spark, folder, drop_landed_copies=False), ("hourly",))
+    deltas = deltas_of(steps, F.timestamp_micros("record_us").alias("record_ts")).select("meter_id", "item_type", "ts_ms", "record_ts", "delta")
+    return (
+        TN.join_tags_as_of(deltas, tag_records(spark, folder))
+        .groupBy("tenant_id", "project_id", "item_type", hour_start(F.col("ts_ms")).alias("hour_start"))
+        .agg(F.sum("delta").alias("consumption"), F.count_distinct("meter_id").alias("n_meters"), F.count("*").alias("n_deltas"))
+    )
+
+
+def unbilled_consumption(spark: SparkSession, folder: str) -> DataFrame:
+    """Consumption per meter that no tenant is credited with, and why, so that tags can be added."""
+    accepted = D.accepted(D.with_anchor(readings(spark, folder, drop_landed_copies=False)))
+    deltas = accepted.select("meter_id", "item_type", "ts_ms", "record_ts", (F.col("value") - F.col("anchor.value")).alias("delta"))
+    return (
+        TN.why_untagged(deltas, tag_records(spark, folder))
+        .groupBy("meter_id", "item_type", "reason")
+        .agg(F.sum("delta").alias("consumption"), F.count("*").alias("n_deltas"), F.min("ts_ms").alias("first_ts_ms"), F.max("ts_ms").alias("last_ts_ms"))
+    )
+
+
 def tenant_sessions(
     spark: SparkSession, folder: str, gap_ms: int = 5000, grace_ms: int = 30000
 ) -> DataFrame:
@@ -581,6 +608,27 @@ FROM walked w JOIN tag_in_force a ON a.topic = w.topic AND a.kpartition = w.kpar
 WHERE w.accepted GROUP BY ALL
 """
 
+TENANT_HOURLY_SQL = READINGS_SQL + anchor_walk_sql(HOUR_BUCKET_SQL) + TAGS_SQL + """
+SELECT a.tenant_id, a.project_id, w.item_type, make_timestamp(w.ts_ms // 3600000 * 3600000000) AS hour_start,
+       sum(w.delta) AS consumption, count(DISTINCT w.meter_id) AS n_meters, count(*) AS n_deltas
+FROM walked w JOIN tag_in_force a ON a.topic = w.topic AND a.kpartition = w.kpartition AND a.koffset = w.koffset
+WHERE w.accepted GROUP BY ALL
+"""
+
+UNBILLED_CONSUMPTION_SQL = READINGS_SQL + anchor_walk_sql() + TAGS_SQL + """
+, first_tags AS (SELECT meter_id, item_type, min(tag_ts) AS first_tag FROM tags GROUP BY ALL)
+, loose AS (
+    SELECT w.*, f.first_tag
+    FROM walked w JOIN tag_in_force a ON a.topic = w.topic AND a.kpartition = w.kpartition AND a.koffset = w.koffset
+    LEFT JOIN first_tags f ON f.meter_id = w.meter_id AND f.item_type = w.item_type
+    WHERE w.accepted AND a.tenant_id IS NULL
+)
+SELECT meter_id, item_type,
+       CASE WHEN first_tag IS NULL THEN 'untagged' WHEN first_tag > record_ts THEN 'not_yet' ELSE 'deleted' END AS reason,
+       sum(delta) AS consumption, count(*) AS n_deltas, min(ts_ms) AS first_ts_ms, max(ts_ms) AS last_ts_ms
+FROM loose GROUP BY ALL
+"""
+
 NORMALIZE_EPOCHS_SQL = """
 WITH landed AS (SELECT DISTINCT ON (topic, kpartition, koffset) * FROM meter_log),
 p AS (SELECT topic, kpartition, koffset, CASE WHEN json_valid(value_json) THEN value_json END AS v FROM landed),

@@ -16,6 +16,7 @@ Value schemas by type tag (field names are case-sensitive):
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -130,9 +131,11 @@ def classify_envelopes(records: DataFrame) -> DataFrame:
     )
 
 
-def decode_readings_with_reason(meter_log: DataFrame) -> DataFrame:
+def decode_readings_with_reason(meter_log: DataFrame, further: Sequence[str] = ()) -> DataFrame:
     """Decode meter topic records into typed readings, keeping a reject reason per record.
 
+    Columns named in ``further`` are passed on.
+
     A record decodes when its key is a JSON object with a string ``id`` and its value is a
     ``bms.raw`` or ``bms.delta`` object whose ``value`` is a number (or a string holding a
     finite decimal) and whose ``timestamp`` (number or digit string) has 10, 13 or 16 digits.
@@ -150,9 +153,11 @@ def decode_readings_with_reason(meter_log: DataFrame) -> DataFrame:
         F.col("value_json").isNull().alias("_value_null"),
         J.parse(F.col("key_json")).alias("_k"),
         J.parse(F.col("value_json")).alias("_v"),
+        *further,
     )
     k, v = F.col("_k"), F.col("_v")
     fields = parsed.select(
+        *further,
         "topic",
         "kpartition",
         "koffset",
@@ -160,7 +165,7 @@ def decode_readings_with_reason(meter_log: DataFrame) -> DataFrame:
         "_key_null",
         "_value_null",
         (k.isNull() & ~F.col("_key_null")).alias("_key_bad_json"),
-        (v.isNull() & ~F.col("_value_null")).alias("_value_bad_json"),
+        J.kind(v).alias("_whole_kind"),
         J.kind(k, "$.id").alias("_id_kind"),
         J.get(k, "$", "struct<id string, itemType string>").alias("_key"),
         J.get(v, "$", "struct<_t string, id string, value string, timestamp string, status string>").alias("_val"),
@@ -185,9 +190,9 @@ def decode_readings_with_reason(meter_log: DataFrame) -> DataFrame:
     )
     reason = (
         F.when(c("_key_null"), F.lit("null_key"))
-        .when(c("_value_null"), F.lit("null_value"))
         .when(c("_key_bad_json") | ~J.is_string(c("_id_kind")), F.lit("bad_key"))
-        .when(c("_value_bad_json"), F.lit("bad_json"))
+        .when(c("_value_null"), F.lit("null_value"))
+        .when(~J.is_object(c("_whole_kind")), F.lit("bad_json"))
         .when(~F.coalesce(c("_type").isin(*READING_TYPES), F.lit(False)), F.lit("unknown_type"))
         .when(c("value").isNull() | ~J.finite_double(c("value")), F.lit("bad_value"))
         .when(c("ts_ms").isNull(), F.lit("bad_timestamp"))
@@ -204,6 +209,7 @@ def decode_readings_with_reason(meter_log: DataFrame) -> DataFrame:
         "status",
         F.col("broker_ts").alias("record_ts"),
         reason.alias("reason"),
+        *further,
     )
 
 
@@ -231,12 +237,12 @@ def decode_readings(meter_log: DataFrame, drop_landed_copies: bool = True) -> Da
 
 
 def rejected_readings(meter_log: DataFrame) -> DataFrame:
-    """The quarantine: records that do not decode, with their reason."""
-    return drop_copies(
-        J.fence(decode_readings_with_reason(meter_log))
-        .where(F.col("reason").isNotNull())
-        .select(*RECORD_ID, "reason")
-    )
+    """The quarantine: records that do not decode, with their reason and raw text, for repair.
+
+    Copies stay in.  Works on tables and streams.
+    """
+    decoded = J.fence(decode_readings_with_reason(meter_log, ("key_json", "value_json")))
+    return decoded.where(F.col("reason").isNotNull()).select(*RECORD_ID, "reason", "key_json", "value_json", "record_ts")
 
 
 def decode_tag_records(tag_log: DataFrame) -> DataFrame:

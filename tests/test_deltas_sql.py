@@ -12,6 +12,7 @@ CASES = [
     ("period", P.period_energy, P.PERIOD_DELTAS_SQL),
     ("hourly", P.hourly_energy, P.HOURLY_DELTAS_SQL),
     ("daily", P.daily_energy, P.DAILY_DELTAS_SQL),
+    ("weekly", P.weekly_energy, P.WEEKLY_DELTAS_SQL),
     ("rejected", P.rejected_readings_audit, P.REJECTED_READINGS_SQL),
     ("stalled", P.stalled_meters, P.STALLED_METERS_SQL),
 ]

@@ -30,6 +30,8 @@ CASES = [
     ("top_meters", M.top_meters_by_consumption, M.TOP_METERS_SQL),
     ("hourly_load_profile", M.hourly_load_profile, M.HOURLY_LOAD_PROFILE_SQL),
     ("tenant_daily", M.tenant_daily_consumption, M.TENANT_DAILY_SQL),
+    ("tenant_hourly", M.tenant_hourly_consumption, M.TENANT_HOURLY_SQL),
+    ("unbilled", M.unbilled_consumption, M.UNBILLED_CONSUMPTION_SQL),
     ("normalize_epochs", M.normalize_epochs, M.NORMALIZE_EPOCHS_SQL),
     ("calendar_columns", M.calendar_columns, M.CALENDAR_COLUMNS_SQL),
     ("flag_period_boundaries", M.flag_period_boundaries, M.FLAG_PERIOD_BOUNDARIES_SQL),

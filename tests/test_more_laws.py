@@ -11,6 +11,7 @@ from gridtally.plans import catalog as C
 from gridtally.plans import deltas as P
 from gridtally.plans import meters as M
 from gridtally.plans import messages as MS
+from gridtally.sources.envelopes import rejected_readings
 from gridtally.sources.landed import read_table
 from tests.compare import assert_same_rows
 
@@ -18,11 +19,16 @@ CATALOG_COLUMNS = ["route_id", "name", "route_type", "project_id", "status", "st
 SET_COLUMNS = ["name", "route_type", "project_id", "status", "stream_id", "routing_key", "args"]
 
 
-def apply_by_hand(routes: pd.DataFrame, changes: pd.DataFrame) -> pd.DataFrame:
+def apply_by_hand(routes: pd.DataFrame, changes: pd.DataFrame) -> tuple[pd.DataFrame, dict]:
+    refused = {}
     table = {r["route_id"]: dict(r) for r in routes[CATALOG_COLUMNS].to_dict("records")}
     for ch in changes.sort_values(["changed_at", "change_id"]).to_dict("records"):
         rid, op, at = ch["route_id"], ch["op"], ch["changed_at"]
         present = rid in table
+        if op == "create" and present:
+            refused[ch["change_id"]] = "exists"
+        elif op in ("update", "delete") and not present:
+            refused[ch["change_id"]] = "absent"
         values = {c: (None if pd.isna(ch[c]) else ch[c]) for c in SET_COLUMNS}
         if op in ("create", "first_or_create"):
             if not present:
@@ -36,7 +42,7 @@ def apply_by_hand(routes: pd.DataFrame, changes: pd.DataFrame) -> pd.DataFrame:
                 table[rid]["updated_at"] = at
         elif op == "delete":
             table.pop(rid, None)
-    return pd.DataFrame(list(table.values()), columns=CATALOG_COLUMNS)
+    return pd.DataFrame(list(table.values()), columns=CATALOG_COLUMNS), refused
 
 
 @pytest.mark.parametrize("which", ["folder", "odd_folder"])
@@ -44,8 +50,33 @@ def test_catalog_sync_by_brute_force(spark, request, which):
     data = request.getfixturevalue(which)
     routes = read_table(spark, data, "msg_routes").toPandas()
     changes = read_table(spark, data, "route_changes").toPandas()
-    expected = apply_by_hand(routes, changes)
+    expected, refused = apply_by_hand(routes, changes)
     assert_same_rows(C.catalog_sync(spark, data).toPandas(), expected, columns=CATALOG_COLUMNS)
+    assert {r.change_id: r.reason for r in C.route_changes_refused(spark, data).collect()} == refused
+
+
+@pytest.mark.parametrize("which", ["folder", "odd_folder"])
+def test_every_meter_record_is_a_reading_or_in_quarantine(spark, request, which):
+    data = request.getfixturevalue(which)
+    names = ["topic", "kpartition", "koffset"]
+    landed = read_table(spark, data, "meter_log").select(names).distinct()
+    both = P.readings_canonical(spark, data).select(names).unionAll(P.readings_quarantine(spark, data).select(names))
+    assert landed.exceptAll(both).isEmpty() and both.exceptAll(landed).isEmpty()
+
+
+def test_quarantine_gives_the_first_reason(spark):
+    # Keys and values made up for the test.
+    key, good = '{"id":"m1"}', '{"_t":"bms.raw","value":1,"timestamp":1770000000}'
+    cases = [
+        (None, None, "null_key"), ('{"id":7}', None, "bad_key"), ("[1]", good, "bad_key"), (key, None, "null_value"),
+        (key, "[1]", "bad_json"), (key, '{"_t":', "bad_json"), (key, '{"_t":"other"}', "unknown_type"),
+        (key, good.replace("1,", '"NaN",'), "bad_value"), (key, good.replace("value", "Value"), "bad_value"),
+        (key, good.replace("1770000000", "17700000"), "bad_timestamp"), (key, good, None),
+    ]
+    rows = [("t", 0, i, k, v, None) for i, (k, v, _) in enumerate(cases)]
+    log = spark.createDataFrame(rows, "topic string, kpartition int, koffset bigint, key_json string, value_json string, broker_ts timestamp")
+    found = {r.koffset: r.reason for r in rejected_readings(log).collect()}
+    assert [found.get(i) for i in range(len(cases))] == [reason for *_, reason in cases]
 
 
 def test_energy_chain_branches_equal_their_jobs(spark, folder):
