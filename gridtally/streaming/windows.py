@@ -1,9 +1,9 @@
 """Windowed aggregates as streams.
 
-Event time is the payload time ``ts``; the watermark trails the largest time seen by the
-grace period, and a window is final, and emitted once in append mode, when the watermark
-passes its end.  Records for a closed window are dropped by Spark, as the batch late-record
-audit reports them.
+The watermark trails the largest time seen by the grace period, and a window is final, and emitted
+once in append mode, when the watermark passes its end.  Records for a closed window are dropped,
+as the batch audit of late records reports them.  Landed copies of a record count once; their
+ids are remembered only until the watermark passes them.
 """
 
 from __future__ import annotations
@@ -12,30 +12,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.operators.windows import KEY_COLS
+from gridtally.sources.envelopes import RECORD_ID
+
+
+def _once(readings: DataFrame, time: str, grace: str) -> DataFrame:
+    return readings.withWatermark(time, grace).dropDuplicatesWithinWatermark(list(RECORD_ID))
 
 
 def tumbling_sum_stream(elec: DataFrame, size: str = "1000 seconds", grace: str = "0 seconds") -> DataFrame:
-    """Sum, count and mean per key and tumbling window, stamped with the window start (ms)."""
+    """Count, sum and mean per key and tumbling window on payload time, as the batch job gives them."""
     return (
-        elec.withWatermark("ts", grace)
+        _once(elec, "ts", grace)
         .groupBy(*KEY_COLS, F.window("ts", size))
-        .agg(F.sum("value").alias("sum"), F.count("value").alias("count"))
-        .select(
-            *KEY_COLS,
-            F.unix_millis(F.col("window.start")).alias("window_start_ms"),
-            "sum",
-            "count",
-            (F.col("sum") / F.col("count")).alias("mean"),
-        )
+        .agg(F.count("*").alias("n"), F.sum("value").alias("value"))
+        .select(*KEY_COLS, F.unix_millis("window.start").alias("window_start_ms"), "n", "value", (F.col("value") / F.col("n")).alias("mean"), F.lit(1).alias("status"))
     )
 
 
 def session_windows_stream(elec: DataFrame, gap: str = "3 seconds", grace: str = "0 seconds") -> DataFrame:
-    """Activity sessions per key: first and last time and the number of readings."""
+    """Activity sessions per key on record time: first and last time and the number of readings."""
     return (
-        elec.withWatermark("ts", grace)
-        .groupBy(*KEY_COLS, F.session_window("ts", gap))
-        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("n"))
-        .select(*KEY_COLS, F.col("session_window.start").alias("session_start"), F.col("session_window.end").alias("session_end"), "first_ts", "last_ts", "n")
+        _once(elec, "record_ts", grace)
+        .groupBy(*KEY_COLS, F.session_window("record_ts", gap))
+        .agg(F.min("record_ts").alias("first"), F.max("record_ts").alias("last"), F.count("*").alias("n"))
+        .select(*KEY_COLS, F.unix_millis("first").alias("session_start_ms"), F.unix_millis("last").alias("session_end_ms"), "n")
     )
-

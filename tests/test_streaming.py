@@ -20,7 +20,7 @@ from gridtally.streaming.counts import count_by_key_stream
 from gridtally.streaming.deltas import realtime_deltas_stream
 from gridtally.streaming.sinks import latest_per_key, write_changelog, write_parquet
 from gridtally.streaming.sources import landed_stream
-from gridtally.streaming.windows import tumbling_sum_stream
+from gridtally.streaming.windows import session_windows_stream, tumbling_sum_stream
 from tests.compare import assert_same_rows
 from tests.conftest import sf_dir
 
@@ -74,46 +74,43 @@ def test_count_stream_equals_batch(spark, tmp_path, name):
     assert_same_rows(current.toPandas(), expected)
 
 
-def test_tumbling_stream_emits_closed_windows(spark, tmp_path):
-    # Made-up readings for the test: two keys, 1000-second windows, one reading far later to
-    # move the watermark past the first two windows.
-    t0 = dt.datetime.fromtimestamp(1_770_000_000, dt.timezone.utc)  # on a 1000 s boundary
-    rows = [
-        ("m1", "elec", 1.0, 0),
-        ("m1", "elec", 2.0, 10),
-        ("m1", "elec", 4.0, 999),
-        ("m1", "elec", 8.0, 1000),
-        ("m2", "elec", 16.0, 5),
-        ("m2", None, 32.0, 7),
-    ]
-    late = [("m1", "elec", 64.0, 10_000)]
+def run_stream(spark, tmp_path, batches, build):
+    """The rows that ``build`` emits over readings made up for the test, one file per batch.
+
+    A reading is (offset, meter, item type, value, seconds after the start).
+    """
     src = tmp_path / "readings"
-    for i, batch in enumerate([rows, late]):
-        df = spark.createDataFrame(
-            [(m, it, v, t0 + dt.timedelta(seconds=s)) for m, it, v, s in batch],
-            "meter_id string, item_type string, value double, ts timestamp",
-        )
-        df.coalesce(1).write.mode("append").parquet(str(src / f"b{i}"))
-    files = sorted(str(p) for p in src.rglob("*.parquet"))
-    flat = tmp_path / "flat"
-    flat.mkdir()
-    for i, f in enumerate(files):
-        os.link(f, flat / f"part-{i}.parquet")
-        os.utime(flat / f"part-{i}.parquet", (1_700_000_000 + i * 10, 1_700_000_000 + i * 10))
-    schema = spark.read.parquet(str(flat)).schema
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(str(flat))
+    src.mkdir()
+    schema = "topic string, kpartition int, koffset bigint, meter_id string, item_type string, value double, ts timestamp, record_ts timestamp"
+    for i, batch in enumerate(batches):
+        rows = [("t", 0, k, meter, item, value, *[START + dt.timedelta(seconds=s)] * 2) for k, meter, item, value, s in batch]
+        pq.write_table(spark.createDataFrame(rows, schema).toArrow(), src / f"part-{i}.parquet")
+        os.utime(src / f"part-{i}.parquet", (1_700_000_000 + i * 10, 1_700_000_000 + i * 10))
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(str(src))
     out = str(tmp_path / "windows")
-    query = write_parquet(tumbling_sum_stream(stream), out, f"tumbling-{uuid.uuid4().hex}")
-    query.awaitTermination()
-    got = spark.read.parquet(out).orderBy("meter_id", "item_type", "window_start_ms").collect()
-    start = int(t0.timestamp() * 1000)
-    emitted = {(r.meter_id, r.item_type, r.window_start_ms - start): (r.sum, r["count"]) for r in got}
-    assert emitted[("m1", "elec", 0)] == (7.0, 3)
-    assert emitted[("m1", "elec", 1_000_000)] == (8.0, 1)
-    assert emitted[("m2", "elec", 0)] == (16.0, 1)
-    assert emitted[("m2", None, 0)] == (32.0, 1)
-    assert ("m1", "elec", 10_000_000) not in emitted
-    assert all(r.mean == r.sum / r["count"] for r in got)
+    write_parquet(build(stream), out, f"windows-{uuid.uuid4().hex}").awaitTermination()
+    return spark.read.parquet(out).collect()
+
+
+START = dt.datetime.fromtimestamp(1_770_000_000, dt.timezone.utc)  # on a 1000 s boundary
+
+
+def test_tumbling_stream_emits_closed_windows(spark, tmp_path):
+    first = [(1, "m1", "elec", 1.0, 0), (2, "m1", "elec", 2.0, 10), (2, "m1", "elec", 2.0, 10), (3, "m1", "elec", 4.0, 999), (4, "m1", "elec", 8.0, 1000), (5, "m2", None, 32.0, 7)]
+    later = [(6, "m1", "elec", 64.0, 10_000)]
+    got = run_stream(spark, tmp_path, [first, later], tumbling_sum_stream)
+    start = int(START.timestamp() * 1000)
+    emitted = {(r.meter_id, r.item_type, r.window_start_ms - start): (r.value, r.n, r.mean, r.status) for r in got}
+    assert emitted == {("m1", "elec", 0): (7.0, 3, 7 / 3, 1), ("m1", "elec", 1_000_000): (8.0, 1, 8.0, 1), ("m2", None, 0): (32.0, 1, 32.0, 1)}
+
+
+def test_session_stream_emits_closed_sessions(spark, tmp_path):
+    first = [(1, "m1", "elec", 1.0, 0), (2, "m1", "elec", 1.0, 3), (2, "m1", "elec", 1.0, 3), (3, "m1", "elec", 1.0, 6.001), (4, "m2", "elec", 1.0, 5)]
+    later = [(5, "m1", "elec", 1.0, 7), (6, "m1", "elec", 1.0, 100)]
+    got = run_stream(spark, tmp_path, [first, later], session_windows_stream)
+    start = int(START.timestamp() * 1000)
+    emitted = {(r.meter_id, r.session_start_ms - start, r.session_end_ms - start, r.n) for r in got}
+    assert emitted == {("m1", 0, 3000, 2), ("m1", 6001, 7000, 2), ("m2", 5000, 5000, 1)}
 
 
 def test_count_changelog_survives_a_restart(spark, tmp_path):
