@@ -8,7 +8,6 @@ every text and averages their probabilities.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,7 +20,6 @@ from gridtally.sources.landed import table_path
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
-LETTER = re.compile(r"[^\W\d_]")
 UNDETERMINED = "und"
 
 
@@ -128,7 +126,7 @@ class ByteConvNet:
             held.clear()
 
         for i, text in enumerate(texts):
-            if text and LETTER.search(text):
+            if text and any(map(str.isalpha, text)):
                 held.append((i, windows_of(text.encode())))
                 if sum(len(x) for _, x in held[-64:]) > 4096 or len(held) >= 1024:
                     decide()

@@ -22,23 +22,28 @@ def _lines(text: Column) -> Column:
     return F.filter(F.transform(F.split(text, "\n"), hashed), lambda line: line["words"] > 0)
 
 
-def _fingerprints(lines: Column, window: int, long_line: int) -> Column:
-    """Hash and place of the fingerprints: window minima over pairs of lines, and long lines."""
-    def minima(pairs: Column) -> Column:
+def _fingerprints(lines: Column, window: int, long_run: int) -> Column:
+    """Hash and place of the fingerprints: window minima over pairs of lines, long pairs and long lines."""
+    def chosen(pairs: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(pairs) - window + 1, F.lit(1)))
-        return F.array_distinct(F.transform(starts, lambda i: F.array_min(F.slice(pairs, i, F.lit(window)))))
+        bare = lambda pair: F.struct(pair["hash"].alias("hash"), pair["at"].alias("at"))
+        minima = F.transform(starts, lambda i: bare(F.array_min(F.slice(pairs, i, F.lit(window)))))
+        return F.array_distinct(F.concat(minima, F.transform(F.filter(pairs, lambda pair: pair["words"] >= long_run), bare)))
+
+    def pair(line: Column, i: Column) -> Column:
+        after = F.get(lines, i + 1)
+        return F.struct(F.xxhash64(line["hash"], after["hash"]).alias("hash"), i.alias("at"), (line["words"] + after["words"]).alias("words"))
 
-    pair = lambda line, i: F.struct(F.xxhash64(line["hash"], F.get(lines, i + 1)["hash"]).alias("hash"), i.alias("at"))
     pairs = F.transform(F.slice(lines, F.lit(1), F.greatest(F.size(lines) - 1, F.lit(0))), pair)
-    alone = F.filter(F.transform(lines, lambda line, i: F.struct(line["hash"].alias("hash"), F.when(line["words"] >= long_line, i).alias("at"))), lambda x: x["at"].isNotNull())
-    return F.concat(F.when(F.size(lines) > 1, bind(pairs, minima)).otherwise(F.array()), alone)
+    alone = F.filter(F.transform(lines, lambda line, i: F.struct(line["hash"].alias("hash"), F.when(line["words"] >= long_run, i).alias("at"))), lambda x: x["at"].isNotNull())
+    return F.concat(F.when(F.size(lines) > 1, bind(pairs, chosen)).otherwise(F.array()), alone)
 
 
-def repeated_lines(docs: DataFrame, id: str, text: str, run: int, long_line: int) -> DataFrame:
+def repeated_lines(docs: DataFrame, id: str, text: str, run: int, long_run: int) -> DataFrame:
     """For each text with repeated runs, by ``key``: the numbers of the lines to delete."""
     keyed = docs.select(_key(id, text).alias("key"), _lines(F.col(text)).alias("lines")).where(F.size("lines") > 0)
     texts = materialize(keyed, "line-hashes").dropDuplicates(["key"])
-    prints = texts.select("key", F.explode(_fingerprints(F.col("lines"), run - 1, long_line)).alias("print"))
+    prints = texts.select("key", F.explode(_fingerprints(F.col("lines"), run - 1, long_run)).alias("print"))
     prints = prints.select("key", "print.hash", "print.at")
     first = prints.groupBy("hash").agg(F.min(F.struct("key", "at")).alias("first"), F.count("*").alias("n")).where(F.col("n") > 1)
     matches = (
@@ -53,7 +58,11 @@ def repeated_lines(docs: DataFrame, id: str, text: str, run: int, long_line: int
     def in_run(i: Column) -> Column:
         return F.exists(F.sequence(F.lit(1 - run), F.lit(0)), lambda back: F.forall(F.sequence(F.lit(0), F.lit(run - 1)), lambda step: same(i + back + step)))
 
-    chosen = F.filter(F.transform("lines", lambda line, i: F.when(same(i) & ((line["words"] >= long_line) | in_run(i)), line["at"])), lambda at: at.isNotNull())
+    def in_long_run(line: Column, i: Column) -> Column:
+        beside = lambda at: F.when(same(at), line["words"] + F.get("lines", at)["words"] >= long_run).otherwise(F.lit(False))
+        return (line["words"] >= long_run) | beside(i - 1) | beside(i + 1)
+
+    chosen = F.filter(F.transform("lines", lambda line, i: F.when(same(i) & (in_long_run(line, i) | in_run(i)), line["at"])), lambda at: at.isNotNull())
     return both.select("key", F.explode(chosen).alias("at")).groupBy("key").agg(F.collect_set("at").alias("repeated"))
 
 
@@ -61,10 +70,10 @@ def _key(id: str, text: str) -> Column:
     return F.struct(F.col(id).alias("id"), F.xxhash64(F.col(id), F.col(text)).alias("hash"))
 
 
-def remove_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", run: int = 3, long_line: int = 50) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", run: int = 3, long_run: int = 50) -> DataFrame:
     """``docs`` without the lines that repeat earlier ones, and with ``n_repeated_lines``.
 
-    Deleted are runs of ``run`` lines or more, and single lines of ``long_line`` words or more,
+    Deleted are runs of ``run`` lines or more, and shorter runs of ``long_run`` words or more,
     that stand earlier: in a document whose id sorts before, or further up in the same text.
     The first copy always stays.  Lines are compared without the space around them; lines
     without a word neither match nor break a run.
@@ -72,7 +81,7 @@ def remove_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text
     A null text stays null.  A text may end up empty.  Rows with the same id and text count as
     one document and are treated alike.  A column named ``n_repeated_lines`` is replaced.
     """
-    repeated = repeated_lines(docs, id, text, run, long_line)
+    repeated = repeated_lines(docs, id, text, run, long_run)
     kept = lambda: F.array_join(F.filter(F.split(F.col(text), "\n"), lambda line, i: ~F.array_contains("_repeated", i)), "\n")
     joined = docs.withColumn("_key", _key(id, text)).join(repeated.toDF("_key", "_repeated"), "_key", "left")
     return joined.withColumns({

@@ -68,6 +68,10 @@ def test_repeated_runs_go_and_first_copies_stay(spark):
     found = {r.doc_id: r for r in remove_repeated_lines(docs).collect()}
     assert {i: r.text for i, r in found.items()} == {**texts, 10: "x\n \ny", 13: "q\nr", 16: "u\nv\nw"}
     assert all(r.key == "mine" for r in found.values()) and found[10].n_repeated_lines == 3
+    half = [" ".join(f"{side}{i}" for i in range(30)) for side in "pq"]
+    pairs = [(1, "\n".join(half)), (2, "\n".join(["r", *half, "s"])), (3, f"t\n{half[1]}\nu"), (4, "\n".join(["v", *half])), (5, "a\nb"), (6, "a\nb\nc")]
+    left = {r.doc_id: r.text for r in remove_repeated_lines(spark.createDataFrame(pairs, "doc_id long, text string")).collect()}
+    assert left == {**dict(pairs), 2: "r\ns", 4: "v"}
     twice = remove_repeated_lines(spark.createDataFrame([(None, "a\nb\nc"), (1, "a\nb\nc"), (1, "a\nb\nc")], "doc_id long, text string"))
     assert sorted(r.text for r in twice.collect()) == ["", "", "a\nb\nc"]
 

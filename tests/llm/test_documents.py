@@ -64,7 +64,7 @@ def test_main_text_leaves_out_what_surrounds_the_article():
 
 def test_language_is_learned_from_labels(spark):
     english, german = "the house of the people and that is what they want", "das haus der leute und das ist was sie wollen für ähnliche"
-    texts = [english, german] * 40 + [None, "", "123 ???", english + " now", german + " jetzt"]
+    texts = [english, german] * 40 + [None, "", "123 ??? \u00b2", english + " now", german + " jetzt"]
     docs = frame(spark, texts, lang=["en", "de"] * 40 + [None] * 5)
     found = [r.language for r in identify_language(docs, docs).orderBy("doc_id").collect()]
     assert [f.lang_pred for f in found[80:]] == ["und"] * 3 + ["en", "de"] and all(0 <= f.score <= 1 for f in found)
