@@ -19,6 +19,7 @@ DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 # Digits only, as used for epochs and counters written as text.
 DIGITS_TEXT = r"^[0-9]+$"
 # An integer written as text, with an optional sign.
+NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
 

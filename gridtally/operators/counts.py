@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridtally.sources.envelopes import RECORD_ID, drop_copies
+
 COUNT_BYTES = 8
 
 
 def count_by_key(records: DataFrame) -> DataFrame:
-    """Records per distinct ``key_json`` text (exact bytes), skipping null keys and values."""
+    """Records per distinct ``key_json`` text (exact bytes), landed copies once, skipping null keys
+    and values.  Values are only tested for null, so they stay out of the shuffle."""
+    keyed = records.where(F.col("key_json").isNotNull() & F.col("value_json").isNotNull()).select(*RECORD_ID, "key_json")
     return (
-        records.where(F.col("key_json").isNotNull() & F.col("value_json").isNotNull())
+        drop_copies(keyed)
         .groupBy(F.col("key_json").alias("key_text"))
         .agg(F.count(F.lit(1)).cast("bigint").alias("n"))
     )

@@ -189,19 +189,11 @@ def sliding_diff(
         F.min("_arr").over(ahead).alias("_first_ahead"),
         F.max("_arr").over(ahead).alias("_last_ahead"),
     ).where("_home")
-    back_rows = framed.select(
-        *KEY_COLS,
-        (F.col(time_col) - F.lit(d)).alias("window_start_ms"),
-        F.col("_n_back").alias("_n"),
-        (F.col("_last_back.value") - F.col("_first_back.value")).alias("value"),
-    )
-    ahead_rows = framed.select(
-        *KEY_COLS,
-        (F.col(time_col) + F.lit(1)).alias("window_start_ms"),
-        F.col("_n_ahead").alias("_n"),
-        (F.col("_last_ahead.value") - F.col("_first_ahead.value")).alias("value"),
+    window = lambda start, side: F.struct(
+        start.alias("window_start_ms"), F.col(f"_n_{side}").alias("n"), (F.col(f"_last_{side}.value") - F.col(f"_first_{side}.value")).alias("value")
     )
-    windows = back_rows.unionByName(ahead_rows).where(F.col("_n") >= 2).dropDuplicates([*KEY_COLS, "window_start_ms"])
+    both = F.array(window(F.col(time_col) - F.lit(d), "back"), window(F.col(time_col) + F.lit(1), "ahead"))
+    windows = framed.select(*KEY_COLS, F.inline(both)).where("n >= 2").dropDuplicates([*KEY_COLS, "window_start_ms"])
     return windows.select(
         *KEY_COLS,
         "window_start_ms",

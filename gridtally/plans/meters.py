@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +15,7 @@ from gridtally.operators import windows as W
 from gridtally.operators.anchors import anchor_steps, deltas_of
 from gridtally.operators.scan import pack_key, running_max
 from gridtally.plans.common import HOUR_BUCKET_SQL, READINGS_SQL, anchor_walk_sql, readings
-from gridtally.session import scratch_path
+from gridtally.session import materialize
 from gridtally.sources.envelopes import READING_COLUMNS, decode_tag_records, drop_copies
 from gridtally.sources.landed import read_table
 
@@ -103,9 +101,7 @@ def energy_chain(
 ) -> DataFrame:
     """The sliding-difference result, written once as an intermediate table, feeding the
     period sum and the threshold rule as two independent branches."""
-    path = scratch_path(spark, f"sliding-diff-{uuid.uuid4().hex}")
-    W.sliding_diff_job(_elec(spark, folder), slide_ms).write.parquet(path)
-    intermediate = spark.read.parquet(path)
+    intermediate = materialize(W.sliding_diff_job(_elec(spark, folder), slide_ms), "sliding-diff")
     sums = W.period_sum(intermediate, period_ms).withColumn("branch", F.lit("period_sum"))
     rules = W.threshold_rule(intermediate, threshold).withColumn("branch", F.lit("rule"))
     cols = ["branch", "meter_id", "item_type", "window_start_ms", "window_end_ms", "value", "ts_ms", "status"]
@@ -202,12 +198,11 @@ def tenant_sessions(
     type, with a flag on each point's latest reading in its session."""
     r = readings(spark, folder).withColumn("t_ms", F.unix_millis("record_ts"))
     kept = W.flag_late(r, "t_ms", F.col("t_ms") + F.lit(gap_ms + grace_ms), 0, strict=True).where(~F.col("is_late"))
-    tagged = TN.join_tags_as_of(kept.drop("is_late", "running_max_ms"), tag_records(spark, folder))
-    sess = W.sessions(tagged, ("item_type",), gap_ms, shift=12)
+    sess = W.sessions(kept.drop("is_late", "running_max_ms"), ("item_type",), gap_ms)
     # A packed key, so a null item type or point id matches itself in the join back.
-    sess = sess.withColumn("_point_key", pack_key(("item_type", "session_start_ms", "point_id")))
+    sess = materialize(sess.withColumn("_point_key", pack_key(("item_type", "session_start_ms", "point_id"))), "sessions")
     latest = sess.groupBy("_point_key").agg(F.max(F.struct("t_ms", "koffset", "topic", "kpartition")).alias("_latest"))
-    out = sess.join(latest, "_point_key", "left")
+    out = TN.join_tags_as_of(sess.join(latest, "_point_key", "left"), tag_records(spark, folder))
     return out.select(
         "item_type",
         "session_start_ms",
@@ -344,17 +339,16 @@ def normalize_epochs(spark: SparkSession, folder: str) -> DataFrame:
     from gridtally.functions import jsonfields as J
     from gridtally.functions.epochs import normalize_epoch_text
 
-    ml = drop_copies(read_table(spark, folder, "meter_log").select("topic", "kpartition", "koffset", "value_json"))
-    v = ml.select("topic", "kpartition", "koffset", J.parse(F.col("value_json")).alias("_v"))
+    v = read_table(spark, folder, "meter_log").select("topic", "kpartition", "koffset", J.parse(F.col("value_json")).alias("_v"))
     f = v.select(
         "topic", "kpartition", "koffset",
         J.kind(F.col("_v"), "$.timestamp").alias("_k"),
         J.get(F.col("_v"), "$.timestamp", "string").alias("_s"),
     )
     ok = (J.is_integer_number(F.col("_k")) | J.is_string(F.col("_k"))) & F.col("_s").rlike(J.DIGITS_TEXT)
-    return J.fence(f.withColumn("_ok", ok)).where("_ok").select(
+    return drop_copies(J.fence(f.withColumn("_ok", ok)).where("_ok").select(
         "topic", "kpartition", "koffset", F.col("_s").alias("ts_raw"), normalize_epoch_text(F.col("_s")).alias("ts_ms")
-    )
+    ))
 
 
 def calendar_columns(spark: SparkSession, folder: str, zone: str = "+08:00") -> DataFrame:
@@ -382,11 +376,10 @@ def flag_period_boundaries(spark: SparkSession, folder: str, zone: str = "+08:00
 
 def distinct_keep_first(spark: SparkSession, folder: str) -> DataFrame:
     """Readings delivered more than once under new offsets, kept at their first delivery."""
-    r = readings(spark, folder)
-    five = ("meter_id", "item_type", "point_id", "value", "ts_ms")
-    first = r.groupBy(*five).agg(F.min(F.struct("koffset", "topic", "kpartition")).alias("_f"))
-    keep = first.select(F.col("_f.koffset").alias("koffset"), F.col("_f.topic").alias("topic"), F.col("_f.kpartition").alias("kpartition"))
-    return r.join(keep, ["topic", "kpartition", "koffset"], "left_semi").select(*READING_COLUMNS)
+    same = ("meter_id", "item_type", "point_id", "value", "ts_ms")
+    delivery = F.struct("koffset", "topic", "kpartition", "ts", "status", "record_ts")
+    first = readings(spark, folder, drop_landed_copies=False).groupBy(*same).agg(F.min(delivery).alias("first"))
+    return first.select(*same, "first.*").select(*READING_COLUMNS)
 
 
 # --- reference SQL (DuckDB), starting from the readings common table expression ------------

@@ -93,7 +93,7 @@ def _field_ok(v: Column, field: str, sql_type: str) -> Column:
     if sql_type == "string":
         ok = ~(J.is_object(k) | J.is_array(k))
     elif sql_type == "double":
-        ok = J.is_number(k) | (J.is_string(k) & F.coalesce(text.try_cast("double").isNotNull(), F.lit(False)))
+        ok = J.is_number(k) | (J.is_string(k) & text.rlike(J.NUMBER_TEXT))
     else:
         integral_number = J.is_integer_number(k) | (
             J.is_number(k) & (J.get(v, path, "double") == F.floor(J.get(v, path, "double")))

@@ -8,6 +8,7 @@ committed micro-batch.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,6 +52,19 @@ def write_changelog(
     return _trigger(writer.outputMode("update").queryName(name), available_now, interval).start()
 
 
+def deliver(
+    df: DataFrame, receive: Callable[[DataFrame, int], None], name: str, available_now: bool = True, interval: str | None = None
+) -> StreamingQuery:
+    """Hand each micro-batch of new rows and its number to ``receive``, such as a client's publisher.
+
+    The read position is recorded only once ``receive`` has returned.  A batch whose delivery
+    failed comes again, under the same number, when the query is started again: every row
+    arrives at least once, and a receiver that remembers the last number takes it only once.
+    """
+    writer = df.writeStream.foreachBatch(receive).option("checkpointLocation", checkpoint_for(df, name))
+    return _trigger(writer.outputMode("append").queryName(name), available_now, interval).start()
+
+
 def latest_per_key(changelog: DataFrame, key_cols) -> DataFrame:
     """The current table of a changelog written by ``write_changelog``."""
     cols = [c for c in changelog.columns if c not in (*key_cols, "batch")]

@@ -11,7 +11,7 @@ from gridtally.plans import catalog as C
 from gridtally.plans import deltas as P
 from gridtally.plans import meters as M
 from gridtally.plans import messages as MS
-from gridtally.sources.envelopes import rejected_readings
+from gridtally.sources.envelopes import classify_envelopes, rejected_readings
 from gridtally.sources.landed import read_table
 from tests.compare import assert_same_rows
 
@@ -79,6 +79,20 @@ def test_quarantine_gives_the_first_reason(spark):
     assert [found.get(i) for i in range(len(cases))] == [reason for *_, reason in cases]
 
 
+def test_envelopes_are_rejected_for_the_first_reason(spark):
+    # Values made up for the test.
+    cases = [
+        (None, "null_value"), ("{", "bad_json"), ("[]", "bad_json"), ('{"id":"a"}', "unknown_type"), ('{"_t":"x"}', "unknown_type"),
+        *[('{"_t":"bms.raw","value":%s}' % value, reason) for value, reason in [
+            ("1.5", None), ('"1.5"', None), ('"-2e3"', None), ("null", None), ('"NaN"', "bad_field"), ('"Infinity"', "bad_field"), ('" 1"', "bad_field"), ("[1]", "bad_field"),
+        ]],
+        ('{"_t":"bms.raw","timestamp":1.5}', "bad_field"), ('{"_t":"bms.raw","timestamp":"17"}', None), ('{"_t":"bms.raw","id":{}}', "bad_field"), ('{"_t":"bms.raw","id":7,"more":[]}', None),
+    ]
+    rows = [("t", 0, i, value) for i, (value, _) in enumerate(cases)]
+    found = {r.koffset: (r.ok, r.reason) for r in classify_envelopes(spark.createDataFrame(rows, "topic string, kpartition int, koffset bigint, value_json string")).collect()}
+    assert found == {i: (reason is None, reason) for i, (_, reason) in enumerate(cases)}
+
+
 def test_energy_chain_branches_equal_their_jobs(spark, folder):
     chain = M.energy_chain(spark, folder)
     for branch, job in (("period_sum", M.period_sum), ("rule", M.rule_engine)):

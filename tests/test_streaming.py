@@ -8,17 +8,20 @@ import datetime as dt
 import os
 import uuid
 
+import pandas as pd
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from gridtally.operators.counts import count_by_key
 from gridtally.operators.deltas import realtime_deltas
+from gridtally.operators.envelopes_out import publish_fanout
 from gridtally.sources.envelopes import decode_readings, drop_copies
 from gridtally.streaming.counts import count_by_key_stream
 from gridtally.streaming.deltas import realtime_deltas_stream
-from gridtally.streaming.sinks import latest_per_key, write_changelog, write_parquet
+from gridtally.streaming.sinks import deliver, latest_per_key, write_changelog, write_parquet
 from gridtally.streaming.sources import landed_stream
 from gridtally.streaming.windows import session_windows_stream, tumbling_sum_stream
 from tests.compare import assert_same_rows
@@ -138,3 +141,25 @@ def test_count_changelog_survives_a_restart(spark, tmp_path):
     got = current.select("key_text", decode_count(F.col("value")).alias("n")).toPandas()
     expected = count_by_key(drop_copies(spark.read.parquet(os.path.join(folder, "meter_log")))).toPandas()
     assert_same_rows(got, expected)
+
+
+def test_failed_delivery_comes_again_after_a_restart(spark, tmp_path):
+    folder = split_landed(sf_dir("sf0.001"), str(tmp_path), parts=3)
+    name, received, failures = f"egress-{uuid.uuid4().hex}", {}, []
+
+    def receive(batch, number):
+        if number == 1 and not failures:
+            failures.append(number)
+            raise ConnectionError("made up for the test")
+        received[number] = batch.toPandas()
+
+    def run():
+        stream = decode_readings(landed_stream(spark, folder, "meter_log", max_files_per_trigger=1), drop_landed_copies=False)
+        deliver(publish_fanout(realtime_deltas_stream(stream), ("a", "b")), receive, name).awaitTermination()
+
+    with pytest.raises(StreamingQueryException):
+        run()
+    assert list(received) == [0]
+    run()
+    batch = realtime_deltas(decode_readings(spark.read.parquet(os.path.join(folder, "meter_log")), drop_landed_copies=False))
+    assert_same_rows(pd.concat(received.values(), ignore_index=True), publish_fanout(batch, ("a", "b")).toPandas())
