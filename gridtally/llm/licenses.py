@@ -1,10 +1,11 @@
 """Finding licence statements in text.
 
 Fixed phrases are found word for word.  Beyond them, every line of a text is joined to licence
-templates by the share of a template's words that the line holds.  Words are ordered by how
-often the whole corpus uses them, rarest first, so a line that can reach the threshold must hold
-one of the few words at a template's head; length and position filters thin out what is left
-before the overlap is counted.  Everything runs as column expressions.
+templates by the share of a template's words that it holds.  Statements are often wrapped, so a
+line is taken with as many of the words after it as a template that starts there can reach.
+Words are ordered by how often the whole corpus uses them, rarest first, so a run that can reach
+the threshold must hold one of the few words at a template's head; length and position filters
+thin out what is left before the overlap is counted.  Everything runs as column expressions.
 """
 
 from __future__ import annotations
@@ -74,36 +75,61 @@ def _template_matches(text: Column, frequencies: dict[str, int], templates, cont
     sets = [(label, sorted({rank[word] for word in wording.split()})) for label, wording in templates]
     needs = [ceil(containment * len(ranks)) for _, ranks in sets]
     heads = [ranks[: len(ranks) - need + 1] for (_, ranks), need in zip(sets, needs, strict=True)]
+    reaches = [len(wording.split()) - 1 for _, wording in templates]
     ints = lambda values: F.array(*map(F.lit, values))
     table = F.array(*(
-        F.struct(F.lit(label).alias("label"), ints(ranks).alias("ranks"), ints(head).alias("head"), F.lit(need).alias("need"))
-        for (label, ranks), need, head in zip(sets, needs, heads, strict=True)
+        F.struct(F.lit(label).alias("label"), ints(ranks).alias("ranks"), ints(head).alias("head"), F.lit(need).alias("need"), F.lit(reach).alias("reach"))
+        for (label, ranks), need, head, reach in zip(sets, needs, heads, reaches, strict=True)
     ))
     ranks_by_word = F.create_map(*(F.lit(x) for pair in rank.items() for x in pair))
     has_head = rf"(?i)(?<!{WORD})(?:{'|'.join(sorted({vocabulary[i] for head in heads for i in head}))})(?!{WORD})"
+    none = F.array().cast("array<struct<label:string,score:double>>")
 
-    def against(ranks: Column) -> Column:
-        def meets(template: Column) -> Column:
-            first = F.array_min(F.array_intersect(ranks, template["head"]))
-            long_enough = F.size(ranks) >= template["need"]
-            reachable = F.size(F.filter(ranks, lambda r: r >= first)) >= template["need"]
-            return long_enough & first.isNotNull() & reachable & (F.size(F.array_intersect(ranks, template["ranks"])) >= template["need"])
+    def ranked(words: Column) -> Column:
+        """The rank of each word, -1 for those that no template has."""
+        return F.transform(F.array_remove(words, ""), lambda word: F.coalesce(F.try_element_at(ranks_by_word, word), F.lit(-1)))
 
-        score = lambda t: F.size(F.array_intersect(ranks, t["ranks"])) / F.size(t["ranks"])
-        return F.transform(F.filter(table, meets), lambda t: F.struct(t["label"].alias("label"), score(t).alias("score")))
+    def against(line: Column, after: Column) -> Column:
+        """The templates that the line meets with the words ``after`` it, and not they alone."""
+        def score(template: Column) -> Column:
+            rest = F.slice(after, F.lit(1), template["reach"])
 
-    known = lambda line: F.array_compact(F.transform(F.array_distinct(words_of(line)), lambda word: F.try_element_at(ranks_by_word, word)))
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(has_head))
-    none = F.array().cast("array<struct<label:string,score:double>>")
-    return F.when(text.rlike(has_head), F.flatten(F.transform(lines, lambda line: bind(known(line), against)))).otherwise(none)
+            def overlap(ranks: Column) -> Column:
+                first = F.array_min(F.array_intersect(ranks, template["head"]))
+                long_enough = F.size(ranks) >= template["need"]
+                reachable = F.size(F.filter(ranks, lambda r: r >= first)) >= template["need"]
+                common = bind(F.size(F.array_intersect(ranks, template["ranks"])), lambda n: F.when((n >= template["need"]) & (n > F.size(F.array_intersect(rest, template["ranks"]))), n))
+                return F.when(long_enough & first.isNotNull() & reachable, common)
+
+            return bind(F.array_union(line, rest), overlap) / F.size(template["ranks"])
+
+        scored = F.transform(table, lambda t: F.struct(t["label"].alias("label"), score(t).alias("score")))
+        return F.filter(scored, lambda match: match["score"].isNotNull())
+
+    def following(lines: Column, i: Column) -> Column:
+        """The first words after line ``i``, as many as the longest template can reach."""
+        most = max(reaches)
+        start = lambda line: F.slice(F.array_remove(F.split(F.lower(line["text"]), f"{BETWEEN}+", most + 2), ""), F.lit(1), F.lit(most))
+        more = lambda words, line: F.when(F.size(words) >= most, words).otherwise(F.concat(words, start(line)))
+        return F.aggregate(F.slice(lines, i + 2, F.lit(most)), F.array().cast("array<string>"), more)
+
+    def of_lines(lines: Column) -> Column:
+        near_head = lambda i: F.exists(F.slice(lines, i + 1, F.lit(max(reaches) + 1)), lambda line: line["headed"])
+        matches = lambda line, i: bind(ranked(words_of(line["text"])), lambda own: bind(ranked(following(lines, i)), lambda after: against(own, after)))
+        return F.flatten(F.transform(lines, lambda line, i: F.when(near_head(i), matches(line, i)).otherwise(none)))
+
+    worded = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    lines = F.transform(worded, lambda line: F.struct(line.alias("text"), line.rlike(has_head).alias("headed")))
+    return F.when(text.rlike(has_head), bind(lines, of_lines)).otherwise(none)
 
 
 def scan_licenses(docs: DataFrame, text: str = "text", into: str = "licenses", templates=TEMPLATES, containment: float = 0.9) -> DataFrame:
     """``docs`` with the struct column ``into``, replaced if it is there.
 
     It holds ``n_words``; ``phrases``, for each fixed phrase its label, number of places and
-    first and last start; and ``matches``, label and containment for each line that holds at
-    least ``containment`` of a template's words.  Null and empty texts have no words and no
+    first and last start; and ``matches``, label and containment for each line that, with the
+    words after it that the template can reach, holds at least ``containment`` of a template's
+    words.  Lines without a word are passed over.  Null and empty texts have no words and no
     matches.  Rows are independent, and an empty table gives an empty one.
     """
     vocabulary = sorted({word for _, wording in templates for word in wording.split()})

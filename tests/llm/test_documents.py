@@ -52,6 +52,15 @@ def test_licences_by_phrase_and_by_template(spark):
     assert [(p.label, p.first) for p in found[3].phrases if p.n] == [("reserved", 6)]
 
 
+def test_licences_wrapped_over_lines(spark):
+    mit = "Permission is hereby granted, free of charge, to any person obtaining a copy\n{0}of this software and associated documentation files"
+    bsd = "Redistribution and use in source and binary forms,\nwith or without modification, are permitted provided\nthat the following conditions\nare met:"
+    texts = [mit.format(""), "/*\n * " + mit.format(" * "), f"Intro\n\n{bsd}\nmore", "Released under\nthe MIT\n\nLicense", "\n".join(mit.format("").split()), "Released under\n" + "x " * 9 + "\nthe MIT License"]
+    found = [[(m.label, m.score) for m in r.licenses.matches] for r in scan_licenses(frame(spark, texts)).orderBy("doc_id").collect()]
+    assert found[0] == found[1] == [("mit", 1.0)] and found[2] == [("bsd", 1.0)] and found[3] == [("mit", 1.0)]
+    assert ("mit", 1.0) in found[4] and not found[5]
+
+
 def test_main_text_leaves_out_what_surrounds_the_article():
     page = """<html><head><title>t</title><script>"<p>no</p>"</script></head><body><header>Site</header><nav><a href=x>Menu</a></nav>
     <div class="cookie-notice">We use cookies</div><article><h1>A &amp; B</h1><p>One<br>two <b>three</b><p>Four &lt;5</article>
