@@ -4,68 +4,68 @@ Each source is cut into blocks.  A block's release time and deadline follow from
 its source's weight, and the released block with the earliest deadline goes next.  So at any
 point each source is less than one block away from its target share.
 
-The schedule repeats after as many slots as the weights have parts, which makes the place of
-every block a formula: sources are never walked through, however large they are.
+Weights enter the schedule as they are.  A shorter one that repeats would need rounded weights,
+and the error of those grows with the number of blocks.
 """
 
 from __future__ import annotations
 
 import heapq
-from bisect import bisect_left
+from array import array
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridtally.llm.columns import bind
 from gridtally.sources.landed import table_path
 
-PHASE = "array<struct<first_block:bigint,start:bigint,period:bigint,slots:array<int>>>"
 
+def fair_period(parts: dict[str, int], blocks: dict[str, int] | None = None) -> dict[str, array]:
+    """The slots of each source in one period of ``sum(parts)`` slots, earliest deadline first.
 
-def fair_period(parts: dict[str, int]) -> dict[str, list[int]]:
-    """The slots of each source in one period of ``sum(parts)`` slots, earliest deadline first."""
+    With ``blocks``, the period ends early once a source has placed all of its blocks.
+    """
     period = sum(parts.values())
-    waiting = sorted(
-        (block * period // part, -(-(block + 1) * period // part), source)
-        for source, part in parts.items() for block in range(part)
-    )
-    slots: dict[str, list[int]] = {source: [] for source in parts}
+    slots = {source: array("q") for source in parts}
+    waiting = [(0, -(-period // part), source) for source, part in parts.items()]
+    heapq.heapify(waiting)
     ready: list[tuple[int, str]] = []
-    released = 0
     for slot in range(period):
-        while released < len(waiting) and waiting[released][0] <= slot:
-            heapq.heappush(ready, waiting[released][1:])
-            released += 1
-        slots[heapq.heappop(ready)[1]].append(slot)
+        while waiting and waiting[0][0] <= slot:
+            heapq.heappush(ready, heapq.heappop(waiting)[1:])
+        source = heapq.heappop(ready)[1]
+        slots[source].append(slot)
+        block, part = len(slots[source]), parts[source]
+        if blocks and block == blocks[source]:
+            break
+        if block < part:
+            heapq.heappush(waiting, (block * period // part, -(-(block + 1) * period // part), source))
     return slots
 
 
-def fair_phases(blocks: dict[str, int], parts: dict[str, int]) -> dict[str, list[tuple]]:
-    """For each source its phases: first block, first slot, period and slots within a period.
+def fair_slots(blocks: dict[str, int], parts: dict[str, int]) -> dict[str, np.ndarray]:
+    """The slot of every block of each source.
 
-    A phase lasts until a source runs out; the next one shares its time among those left by the
-    same weights.
+    When a source runs out, those left share its time by the same weights.
     """
-    taken = dict.fromkeys(blocks, 0)
-    phases: dict[str, list[tuple]] = {source: [] for source in blocks}
-    left, start = {s for s, n in blocks.items() if n}, 0
+    slots: dict[str, list[np.ndarray]] = {source: [] for source in blocks}
+    left, start = {source: n for source, n in sorted(blocks.items()) if n}, 0
     while left:
-        slots = fair_period({source: parts[source] for source in sorted(left)})
-        period = sum(parts[source] for source in left)
-        last = {s: divmod(blocks[s] - taken[s] - 1, parts[s]) for s in left}
-        length = min(rounds * period + slots[s][i] for s, (rounds, i) in last.items()) + 1
-        for source in left:
-            phases[source].append((taken[source], start, period, slots[source]))
-            taken[source] += length // period * parts[source] + bisect_left(slots[source], length % period)
-        left = {source for source in left if taken[source] < blocks[source]}
-        start += length
-    return phases
-
-
-def weight_parts(weights: dict[str, float], total: int = 1000) -> dict[str, int]:
-    """Weights as whole parts of about ``total``, one at least for each source."""
+        phase = {source: own for source, own in fair_period({source: parts[source] for source in left}, left).items() if own}
+        for source, own in phase.items():
+            slots[source].append(np.frombuffer(own, np.int64) + start)
+            left[source] -= len(own)
+            if not left[source]:
+                del left[source]
+        start += sum(map(len, phase.values()))
+    return {source: np.concatenate(own) for source, own in slots.items() if own}
+
+
+def weight_parts(weights: dict[str, float], total: int = 2**60) -> dict[str, int]:
+    """Weights as whole parts of about ``total``, fine enough to stand for the weights themselves."""
     whole = sum(weights.values())
-    return {source: max(1, round(total * weight / whole)) for source, weight in weights.items()}
+    return {source: max(1, round(total * (weight / whole))) for source, weight in weights.items()}
 
 
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, id: str = "doc_id", source: str = "source", block_rows: int = 32, slice_rows: int = 2_000) -> DataFrame:
@@ -77,14 +77,14 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, id: st
     Positions leave gaps only after the last, shorter block of a source.  Repeated rows get
     places of their own.  Columns named ``position`` or ``slot`` are replaced.
 
-    The driver holds one row for each source, as it does the weights.  A large source is
-    numbered in slices of about ``slice_rows``, so no task gets more of it than that.
+    The driver holds one number for each block.  A large source is numbered in slices of about
+    ``slice_rows``, so no task gets more of it than that.
     """
     name = F.coalesce(F.col(source).cast("string"), F.lit(""))
     sizes = {row["name"]: row["count"] for row in docs.groupBy(name.alias("name")).count().collect()}
     total = sum(sizes.values())
     shares = {s: (weights or {}).get(s, (n / total) ** 0.7) for s, n in sizes.items()}
-    phases = fair_phases({s: -(-n // block_rows) for s, n in sizes.items()}, weight_parts(shares))
+    slots = fair_slots({s: -(-n // block_rows) for s, n in sizes.items()}, weight_parts(shares))
 
     slices = max(1, total // slice_rows)
     draw = F.xxhash64(F.col(id), F.lit(5))
@@ -95,18 +95,13 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, id: st
     within = Window.partitionBy("_source", "_slice").orderBy("_draw", id)
     numbered = keyed.withColumn("_row", F.row_number().over(within) - 1).join(starts, ["_source", "_slice"]).withColumn("_row", F.col("_row") + F.col("_start"))
 
-    spark = docs.sparkSession
-    plan = spark.createDataFrame(list(phases.items()), f"_source string, _phases {PHASE}")
-    block = F.floor(F.col("_row") / block_rows)
-
-    def slot_in(phase: Column) -> Column:
-        done, parts = block - phase["first_block"], F.size(phase["slots"])
-        return phase["start"] + F.floor(done / parts) * phase["period"] + F.get(phase["slots"], (done % parts).cast("int"))
-
-    current = F.element_at(F.filter("_phases", lambda phase: phase["first_block"] <= block), -1)
-    placed = numbered.join(F.broadcast(plan), "_source").withColumn("slot", bind(current, slot_in).cast("long"))
-    placed = placed.withColumn("position", F.col("slot") * block_rows + F.col("_row") % block_rows)
-    return placed.drop("_source", "_slice", "_draw", "_row", "_start", "_phases")
+    names = pa.array(np.repeat(np.array(list(slots), object), [len(own) for own in slots.values()]), pa.string())
+    blocks = np.concatenate([np.arange(len(own)) for own in slots.values()] or [np.empty(0, np.int64)])
+    placed = np.concatenate([*slots.values()] or [np.empty(0, np.int64)])
+    plan = docs.sparkSession.createDataFrame(pa.table({"_source": names, "_block": blocks, "slot": placed}))
+    mixed = numbered.withColumn("_block", F.floor(F.col("_row") / block_rows)).join(plan, ["_source", "_block"])
+    mixed = mixed.withColumn("position", F.col("slot") * block_rows + F.col("_row") % block_rows)
+    return mixed.drop("_source", "_block", "_slice", "_draw", "_row", "_start")
 
 
 def documents_mixed(spark: SparkSession, folder: str) -> DataFrame:

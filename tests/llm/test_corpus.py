@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridtally.llm.components import connected_components
 from gridtally.llm.embeddings import link_embeddings
 from gridtally.llm.lines import remove_repeated_lines
-from gridtally.llm.mixing import fair_period, mix_sources
+from gridtally.llm.mixing import fair_period, fair_slots, mix_sources, weight_parts
 from gridtally.llm.near_duplicates import group_near_duplicates
 
 
@@ -88,3 +88,17 @@ def test_sources_stay_within_a_block_of_their_share(spark):
     assert len(mixed) == len(rows) and mixed["position"].is_unique
     assert (mixed.groupby("slot")["source"].nunique(dropna=False) == 1).all()
     assert mix_sources(docs.where("false")).count() == 0
+
+
+def test_shares_hold_over_long_runs_and_beside_many_small_sources():
+    many = {"hot": 0.046, **{f"s{i}": 0.954 / 3000 for i in range(3000)}}
+    few = {"hot": 1 / 3, **{f"s{i}": 2 / 57 for i in range(19)}}
+    for weights, slots in ((few, 60_000), (many, 20_000)):
+        blocks = {source: int(slots * weight) + 2 for source, weight in weights.items()}
+        placed = fair_period(weight_parts(weights), blocks)
+        length = sum(map(len, placed.values()))
+        assert length > slots / 2
+        for source in ("hot", "s0", "s7"):
+            assert all(abs(i - slot * weights[source]) < 1 + weights[source] for i, slot in enumerate(placed[source]))
+    everything = fair_slots({"a": 5, "b": 70, "c": 0}, weight_parts({"a": 0.5, "b": 0.2, "c": 0.3}))
+    assert sorted(slot for own in everything.values() for slot in own) == list(range(75))
