@@ -1,7 +1,8 @@
 """The text pipeline: from raw documents to packed token sequences.
 
 Each stage takes what its predecessor kept, as ``(spark, docs, folder)``, and all but the last
-return the columns of ``documents``.
+return the columns of ``documents``.  Mixing adds ``position``, since files are not read again in
+the order in which they were written.
 """
 
 from __future__ import annotations
@@ -37,13 +38,13 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, in an order that keeps sources in proportion to their target weights."""
-    return mix_sources(docs).orderBy("position").select(docs.columns)
+    """All documents, with their ``position`` in an order that keeps sources in proportion to their target weights."""
+    return mix_sources(docs).orderBy("position").select(*docs.drop("position").columns, "position")
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token sequences of fixed length, as pieces of documents."""
-    return pack_documents(docs)
+    """Token sequences of fixed length, as pieces of documents, numbered in the order of ``position``."""
+    return pack_documents(docs.orderBy("position"))
 
 
 STAGES = [
