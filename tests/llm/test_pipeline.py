@@ -1,6 +1,6 @@
 """Stages of the text pipeline on small rows built here."""
 
-from corpus_pipeline import mixed_by_source, packed
+from corpus_pipeline import mixed_by_source, one_of_each_group, packed
 
 
 def test_packing_follows_the_mixed_order(spark):
@@ -14,3 +14,10 @@ def test_packing_follows_the_mixed_order(spark):
     # The sequences still open at the end hold documents from all over.
     closed = middle[:-40]
     assert closed.rank().corr(closed.index.to_series()) > 0.9
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(40))
+    rows = [(3, text("a")), (2, text("a")), (2, text("a")), (None, text("a")), (None, text("b")), (None, text("c")), (None, text("c")), (5, text("d")), (5, text("e"))]
+    kept = one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == [(text("a"), 2), (text("b"), None), (text("c"), None), (text("d"), 5), (text("e"), 5)]
