@@ -1,9 +1,10 @@
 """Removing runs of lines that earlier documents already hold.
 
 Winnowing picks fingerprints among the hashes of neighbouring lines: the smallest of every
-window, so that two texts which share a long enough run share a fingerprint.  Each fingerprint
-leads to the place where it first stands.  There the match is extended in both directions, and
-the run is deleted from the later text.
+window, so that two texts which share a long enough run share a fingerprint.  A fingerprint that
+stands in several places is looked up together with the lines around it, as every whole run that
+holds it: the text where such a run first stands shares all of it.  There the match is extended
+in both directions, and the run is deleted from the later text.
 """
 
 from __future__ import annotations
@@ -22,20 +23,34 @@ def _lines(text: Column) -> Column:
     return F.filter(F.transform(F.split(text, "\n"), hashed), lambda line: line["words"] > 0)
 
 
-def _fingerprints(lines: Column, window: int, long_run: int) -> Column:
-    """Hash and place of the fingerprints: window minima over pairs of lines, long pairs and long lines."""
+def _fingerprints(lines: Column, run: int, long_run: int) -> Column:
+    """Fingerprints, window minima over pairs of lines, long pairs and long lines, with the runs to look up for each."""
+    window = run - 1
+    itself = lambda hash, at: F.array(F.struct(hash.alias("hash"), at.alias("at")))
+
+    def around(at: Column) -> Column:
+        """The runs of ``run`` lines that hold the pair at ``at``."""
+        starts = F.filter(F.sequence(at - (run - 2), at), lambda start: (start >= 0) & (start + run <= F.size(lines)))
+        hashed = lambda start: F.xxhash64(*(F.get(lines, start + i)["hash"] for i in range(run)))
+        return F.transform(starts, lambda start: F.struct(hashed(start).alias("hash"), start.alias("at")))
+
     def chosen(pairs: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(pairs) - window + 1, F.lit(1)))
-        bare = lambda pair: F.struct(pair["hash"].alias("hash"), pair["at"].alias("at"))
-        minima = F.transform(starts, lambda i: bare(F.array_min(F.slice(pairs, i, F.lit(window)))))
-        return F.array_distinct(F.concat(minima, F.transform(F.filter(pairs, lambda pair: pair["words"] >= long_run), bare)))
+        minima = F.array_distinct(F.transform(starts, lambda i: F.array_min(F.slice(pairs, i, F.lit(window)))))
+        long_pairs = F.filter(pairs, lambda pair: pair["words"] >= long_run)
+        return F.concat(
+            F.transform(minima, lambda pair: F.struct(pair["hash"].alias("hash"), around(pair["at"]).alias("runs"))),
+            F.transform(long_pairs, lambda pair: F.struct(pair["hash"].alias("hash"), itself(pair["hash"], pair["at"]).alias("runs"))),
+        )
 
     def pair(line: Column, i: Column) -> Column:
         after = F.get(lines, i + 1)
         return F.struct(F.xxhash64(line["hash"], after["hash"]).alias("hash"), i.alias("at"), (line["words"] + after["words"]).alias("words"))
 
     pairs = F.transform(F.slice(lines, F.lit(1), F.greatest(F.size(lines) - 1, F.lit(0))), pair)
-    alone = F.filter(F.transform(lines, lambda line, i: F.struct(line["hash"].alias("hash"), F.when(line["words"] >= long_run, i).alias("at"))), lambda x: x["at"].isNotNull())
+    numbered = F.transform(lines, lambda line, i: F.struct(line["hash"].alias("hash"), i.alias("at"), line["words"].alias("words")))
+    long_lines = F.filter(numbered, lambda line: line["words"] >= long_run)
+    alone = F.transform(long_lines, lambda line: F.struct(line["hash"].alias("hash"), itself(line["hash"], line["at"]).alias("runs")))
     return F.concat(F.when(F.size(lines) > 1, bind(pairs, chosen)).otherwise(F.array()), alone)
 
 
@@ -43,11 +58,13 @@ def repeated_lines(docs: DataFrame, id: str, text: str, run: int, long_run: int)
     """For each text with repeated runs, by ``key``: the numbers of the lines to delete."""
     keyed = docs.select(_key(id, text).alias("key"), _lines(F.col(text)).alias("lines")).where(F.size("lines") > 0)
     texts = materialize(keyed, "line-hashes").dropDuplicates(["key"])
-    prints = texts.select("key", F.explode(_fingerprints(F.col("lines"), run - 1, long_run)).alias("print"))
-    prints = prints.select("key", "print.hash", "print.at")
-    first = prints.groupBy("hash").agg(F.min(F.struct("key", "at")).alias("first"), F.count("*").alias("n")).where(F.col("n") > 1)
+    prints = texts.select("key", F.explode(_fingerprints(F.col("lines"), run, long_run)).alias("print")).select("key", "print.hash", "print.runs")
+    shared = prints.groupBy("hash").agg(F.count("*").alias("n")).where(F.col("n") > 1).select("hash")
+    runs = prints.join(shared, "hash").select("key", F.explode("runs").alias("run")).select("key", "run.hash", "run.at")
+    runs = materialize(runs, "shared-runs")
+    first = runs.groupBy("hash").agg(F.min(F.struct("key", "at")).alias("first"), F.count("*").alias("n")).where(F.col("n") > 1)
     matches = (
-        prints.join(first.drop("n"), "hash").where(F.struct("key", "at") != F.col("first"))
+        runs.join(first.drop("n"), "hash").where(F.struct("key", "at") != F.col("first"))
         .select("key", F.col("first.key").alias("earlier"), (F.col("at") - F.col("first.at")).alias("shift")).distinct()
     )
     both = matches.join(texts, "key").join(texts.select(F.col("key").alias("earlier"), F.col("lines").alias("earlier_lines")), "earlier")

@@ -76,6 +76,16 @@ def test_repeated_runs_go_and_first_copies_stay(spark):
     assert sorted(r.text for r in twice.collect()) == ["", "", "a\nb\nc"]
 
 
+def test_runs_go_though_a_part_of_them_stands_earlier_elsewhere(spark):
+    texts = []
+    for i in range(20):
+        a, b, c = (f"{name}{i}" for name in "abc")
+        texts += [f"{a}\n{b}\nq{i}", f"r{i}\n{b}\n{c}", f"{a}\n{b}\n{c}", f"{a}\n{b}\n{c}\nend"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = {r.doc_id: r.text for r in remove_repeated_lines(docs).collect()}
+    assert left == {i: "end" if i % 4 == 3 else text for i, text in enumerate(texts)}
+
+
 def test_sources_stay_within_a_block_of_their_share(spark):
     parts = {"a": 5, "b": 3, "c": 1, "d": 1}
     order = sorted((slot, source) for source, slots in fair_period(parts).items() for slot in slots)
