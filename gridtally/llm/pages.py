@@ -60,10 +60,29 @@ class Block:
     label: int = 0
 
 
-def _place(name: str, attributes: str, outer: int) -> int:
+def _around_articles(html: str) -> set[int]:
+    """Where the elements start that contain an article or main element."""
+    opened: list[tuple[str, int]] = []
+    found: set[int] = set()
+    for tag in TAG.finditer(html):
+        name = (tag[2] or "").lower()
+        if not name or name in INLINE or name in VOID or name in LOOSE:
+            continue
+        if not tag[1]:
+            if name in ARTICLE:
+                found.update(start for _, start in opened)
+            opened.append((name, tag.start()))
+        elif any(name == other for other, _ in opened):
+            while opened.pop()[0] != name:
+                pass
+    return found
+
+
+def _place(name: str, attributes: str, outer: int, around: bool = False) -> int:
+    """The place of what an element holds; the names of one ``around`` an article say nothing about it."""
     if outer < 0 or name in ASIDE:
         return -1
-    if attributes and any(ASIDE_NAMES.search("".join(found)) for found in NAMES.findall(attributes)):
+    if attributes and not around and name not in ("html", "body") and any(ASIDE_NAMES.search("".join(found)) for found in NAMES.findall(attributes)):
         return -1
     if name in ARTICLE:
         return 1
@@ -72,6 +91,7 @@ def _place(name: str, attributes: str, outer: int) -> int:
 
 def blocks_of(html: str) -> list[Block]:
     html = OPAQUE.sub(" ", html)
+    around = _around_articles(html)
     blocks = [Block(0, False)]
     parts: list[tuple[str, int]] = []
     links, at = 0, 0
@@ -95,7 +115,7 @@ def blocks_of(html: str) -> list[Block]:
         place = parts[-1][1] if parts else 0
         if name not in VOID and name not in LOOSE:
             if not tag[1]:
-                place = _place(name, tag[3], place)
+                place = _place(name, tag[3], place, tag.start() in around)
                 parts.append((name, place))
             elif any(name == opened for opened, _ in parts):
                 while parts.pop()[0] != name:

@@ -71,6 +71,12 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert main_text(None) == main_text("") == main_text("<p><!-- open") == ""
 
 
+def test_names_around_an_article_do_not_discard_it():
+    page = "<body class='single has-sidebar'><div id='page' class='no-comments'><article><p>Text</p></article><div class='sidebar'>More</div></div></body>"
+    assert main_text(page) == "Text"
+    assert main_text("<body class='has-sidebar'><p>Text</p></body>") == "Text"
+
+
 def test_language_is_learned_from_labels(spark):
     english, german = "the house of the people and that is what they want", "das haus der leute und das ist was sie wollen für ähnliche"
     texts = [english, german] * 40 + [None, "", "123 ??? \u00b2", english + " now", german + " jetzt"]
