@@ -28,6 +28,9 @@ STOP_WORDS = frozenset(
     """.split()
 )
 
+#: Characters of scripts that put no space between words; two count as a word.
+UNSPACED = re.compile(r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]")
+
 OPAQUE = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|object|svg|select|textarea|title)\b[^>]*>.*?(?:</\1\s*>|\Z)", re.S | re.I
 )
@@ -131,7 +134,17 @@ def blocks_of(html: str) -> list[Block]:
     return [block for block in blocks if block.text]
 
 
-def _first_pass(block: Block, has_article: bool) -> int:
+def _stop_words(words: list[str]) -> int:
+    return sum(word.strip(".,;:!?\"'()") in STOP_WORDS for word in words)
+
+
+def _known_language(blocks: list[Block]) -> bool:
+    """Whether the page as a whole holds as many stop words as text in one of their languages."""
+    words = [word for block in blocks for word in block.text.lower().split()]
+    return _stop_words(words) >= 0.1 * len(words)
+
+
+def _first_pass(block: Block, has_article: bool, known_language: bool) -> int:
     """1 for main text, -1 for the rest, 0 if the block is too short to tell."""
     if block.place:
         return block.place
@@ -139,11 +152,13 @@ def _first_pass(block: Block, has_article: bool) -> int:
         return -1
     words = block.text.lower().split()
     linked = block.linked / len(block.text)
-    known = sum(word.strip(".,;:!?\"'()") in STOP_WORDS for word in words) / len(words)
     if linked > 0.5:
         return -1
-    if len(words) < 12 or block.heading:
+    if len(words) + len(UNSPACED.findall(block.text)) // 2 < 12 or block.heading:
         return 0
+    if not known_language:
+        return 1 if linked <= 0.3 else 0
+    known = _stop_words(words) / len(words)
     return 1 if known >= 0.1 and linked <= 0.3 else -1 if known < 0.05 else 0
 
 
@@ -167,8 +182,9 @@ def main_text(html: str | None) -> str:
     """The page's main text, one line for each block."""
     blocks = blocks_of(html or "")
     has_article = any(block.place > 0 for block in blocks)
+    known_language = not has_article and _known_language(blocks)
     for block in blocks:
-        block.label = _first_pass(block, has_article)
+        block.label = _first_pass(block, has_article, known_language)
     _second_pass(blocks)
     return "\n".join(block.text for block in blocks if block.label > 0)
 

@@ -77,6 +77,12 @@ def test_names_around_an_article_do_not_discard_it():
     assert main_text("<body class='has-sidebar'><p>Text</p></body>") == "Text"
 
 
+def test_main_text_in_a_language_without_known_stop_words():
+    menu = "<ul><li><a href=1>Home</a><li><a href=2>News</a></ul>"
+    for text in ("Сегодня утром в нашем городе открылась новая библиотека, где собраны книги со всего мира.", "今天早上我们的城市新开了一家图书馆,里面收藏了来自世界各地的许多书籍。"):
+        assert main_text(f"{menu}<p>{text}</p>") == text
+
+
 def test_language_is_learned_from_labels(spark):
     english, german = "the house of the people and that is what they want", "das haus der leute und das ist was sie wollen für ähnliche"
     texts = [english, german] * 40 + [None, "", "123 ??? \u00b2", english + " now", german + " jetzt"]
