@@ -58,6 +58,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 _written: list[str] = []
 
 
+def intermediate_path(spark: SparkSession, label: str) -> str:
+    """A new path under the checkpoint folder that ``intermediates`` clears with the tables."""
+    path = scratch_path(spark, f"{label}-{uuid.uuid4().hex}")
+    _written.append(path)
+    return path
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once as Parquet under the checkpoint folder and read it back.
 
@@ -67,8 +74,7 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     executor does not lose it.  ``intermediates`` removes such tables once a result is written.
     """
     spark = df.sparkSession
-    path = scratch_path(spark, f"{label}-{uuid.uuid4().hex}")
-    _written.append(path)
+    path = intermediate_path(spark, label)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
