@@ -79,7 +79,11 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def _remove(spark: SparkSession, paths: list[str]) -> None:
+def discard(spark: SparkSession, *paths: str) -> None:
+    """Remove intermediate tables or files, named by ``intermediate_path``, that no plan needs any more."""
+    unknown = set(paths) - set(_written)
+    if unknown:
+        raise ValueError(f"not written by this session: {sorted(unknown)}")
     jvm = spark.sparkContext._jvm
     for path in paths:
         target = jvm.org.apache.hadoop.fs.Path(path)
@@ -100,4 +104,4 @@ def intermediates(spark: SparkSession) -> Iterator[None]:
     try:
         yield
     finally:
-        _remove(spark, _written[before:])
+        discard(spark, *_written[before:])
