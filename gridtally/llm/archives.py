@@ -24,7 +24,7 @@ from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtally.session import intermediate_path
+from gridtally.session import intermediate_path, intermediates
 from gridtally.sources.landed import table_path
 
 INDEX = "offset long, length long, record_type string, record_id string"
@@ -189,9 +189,11 @@ def _record(member: bytes) -> tuple:
 def pages_archived(spark: SparkSession, folder: str, date: str = "1970-01-01T00:00:00Z") -> DataFrame:
     """Every page of a folder as its archive record gives it back."""
     pages = spark.read.parquet(table_path(folder, "pages"))
-    streams, archives = intermediate_path(spark, "page-streams"), intermediate_path(spark, "page-archives")
-    write_archives(page_records(pages, date), streams)
-    normalise_archives(spark, streams, archives)
+    archives = intermediate_path(spark, "page-archives")
+    with intermediates(spark):
+        streams = intermediate_path(spark, "page-streams")
+        write_archives(page_records(pages, date), streams)
+        normalise_archives(spark, streams, archives)
     records = read_records(archive_index(spark, archives))
     kind = pages.schema["page_id"].dataType
     page = lambda urn: F.nullif(F.url_decode(F.regexp_extract(urn, "<urn:page:(.*)>", 1)), F.lit("")).cast(kind)

@@ -135,26 +135,23 @@ class ByteConvNet:
         return pd.DataFrame(rows, columns=["lang_pred", "score"])
 
 
-def train_on(labelled: DataFrame, id: str = "doc_id", text: str = "text", lang: str = "lang", per_language: int = 500, characters: int = 768) -> ByteConvNet | None:
-    """A network fitted on at most ``per_language`` passages of each language.
+def train_on(labelled: DataFrame, id: str = "doc_id", text: str = "text", lang: str = "lang", per_language: int = 500) -> ByteConvNet | None:
+    """A network fitted on the whole texts of at most ``per_language`` rows of each language.
 
-    Each passage has up to ``characters`` characters from a place that depends on its row's id
-    alone, so the driver gets at most a few hundred kilobytes for each language.  Null languages
-    and texts without words are left out; without any labelled text there is no network.
+    Rows are drawn by a hash of their id and text; the driver gets their texts.  Null languages and
+    texts without words are left out; without any labelled text there is no network.
     """
-    draw = F.xxhash64(F.col(id), F.lit(1))
-    start = F.pmod(F.xxhash64(F.col(id), F.lit(2)), F.greatest(F.length(text) - characters, F.lit(0)) + 1).cast("int") + 1
-    order = Window.partitionBy("lang").orderBy("draw", "id")
-    sample = (
-        labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\S"))
-        .select(F.col(id).alias("id"), draw.alias("draw"), F.col(lang).alias("lang"), F.substr(F.col(text), start, F.lit(characters)).alias("passage"))
-        .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_language)
-        .orderBy("lang", "rank").select("lang", "passage").toPandas()
-    )
+    rows = labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\S")).select(F.col(lang).alias("lang"), F.xxhash64(F.col(id), F.col(text)).alias("draw"), F.col(text).alias("text"))
+    # Ranked within parts of a language first, so that no task gets a whole one.
+    first = lambda *keys: F.row_number().over(Window.partitionBy(*keys).orderBy("draw")) <= per_language
+    drawn = rows.select("lang", "draw", F.pmod("draw", F.lit(64)).alias("part"))
+    for keys in (("lang", "part"), ("lang",)):
+        drawn = drawn.withColumn("first", first(*keys)).where("first")
+    sample = rows.join(drawn, ["lang", "draw"], "left_semi").dropDuplicates(["lang", "draw"]).orderBy("lang", "draw").toPandas()
     if sample.empty:
         return None
     languages = sorted(sample["lang"].unique())
-    windows = [windows_of(passage.encode()) for passage in sample["passage"]]
+    windows = [windows_of(text.encode()) for text in sample["text"]]
     labels = np.repeat(sample["lang"].map(languages.index).to_numpy(), [len(w) for w in windows])
     return ByteConvNet.train(np.concatenate(windows), labels, languages)
 

@@ -68,7 +68,7 @@ def weight_parts(weights: dict[str, float], total: int = 2**60) -> dict[str, int
     return {source: max(1, round(total * (weight / whole))) for source, weight in weights.items()}
 
 
-def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, id: str = "doc_id", source: str = "source", block_rows: int = 32, slice_rows: int = 2_000) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, id: str = "doc_id", source: str = "source", block_rows: int = 32, slice_rows: int = 2_000, most_blocks: int = 1_000_000) -> DataFrame:
     """``docs`` with ``position``, each row's place in the mixed order, and its ``slot``.
 
     Within a source rows are shuffled by a hash of their id and cut into blocks of
@@ -77,31 +77,37 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, id: st
     Positions leave gaps only after the last, shorter block of a source.  Repeated rows get
     places of their own.  Columns named ``position`` or ``slot`` are replaced.
 
-    The driver holds one number for each block.  A large source is numbered in slices of about
-    ``slice_rows``, so no task gets more of it than that.
+    The driver schedules at most about ``most_blocks`` blocks, so blocks are longer in a table with
+    more rows than they hold.  A large source is numbered in slices of about ``slice_rows``, so no task
+    gets more of it than that.  Each slice learns the slots of its own blocks, and the rows
+    themselves move only once, to their slice.
     """
     name = F.coalesce(F.col(source).cast("string"), F.lit(""))
     sizes = {row["name"]: row["count"] for row in docs.groupBy(name.alias("name")).count().collect()}
     total = sum(sizes.values())
+    block_rows = max(block_rows, -(-total // most_blocks))
     shares = {s: (weights or {}).get(s, (n / total) ** 0.7) for s, n in sizes.items()}
     slots = fair_slots({s: -(-n // block_rows) for s, n in sizes.items()}, weight_parts(shares))
+    names = pa.array(np.repeat(np.array(list(slots), object), [len(own) for own in slots.values()]), pa.string())
+    blocks = np.concatenate([np.arange(len(own)) for own in slots.values()] or [np.empty(0, np.int64)])
+    placed = np.concatenate([*slots.values()] or [np.empty(0, np.int64)])
+    plan = docs.sparkSession.createDataFrame(pa.table({"_source": names, "_block": blocks, "_slot": placed}))
 
     slices = max(1, total // slice_rows)
     draw = F.xxhash64(F.col(id), F.lit(5))
     keyed = docs.drop("position", "slot").withColumns({"_source": name, "_slice": F.pmod(draw, F.lit(slices)), "_draw": draw})
     counts = keyed.groupBy("_source", "_slice").agg(F.count("*").alias("_rows"))
     before = Window.partitionBy("_source").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select("_source", "_slice", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
-    within = Window.partitionBy("_source", "_slice").orderBy("_draw", id)
-    numbered = keyed.withColumn("_row", F.row_number().over(within) - 1).join(starts, ["_source", "_slice"]).withColumn("_row", F.col("_row") + F.col("_start"))
+    starts = counts.withColumn("_start", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
+    held = F.sequence(F.floor(F.col("_start") / block_rows), F.floor((F.col("_start") + F.col("_rows") - 1) / block_rows))
+    by_slice = starts.withColumn("_block", F.explode(held)).join(plan, ["_source", "_block"]).groupBy("_source", "_slice", "_start")
+    by_slice = by_slice.agg(F.sort_array(F.collect_list(F.struct("_block", "_slot"))).alias("_blocks"))
 
-    names = pa.array(np.repeat(np.array(list(slots), object), [len(own) for own in slots.values()]), pa.string())
-    blocks = np.concatenate([np.arange(len(own)) for own in slots.values()] or [np.empty(0, np.int64)])
-    placed = np.concatenate([*slots.values()] or [np.empty(0, np.int64)])
-    plan = docs.sparkSession.createDataFrame(pa.table({"_source": names, "_block": blocks, "slot": placed}))
-    mixed = numbered.withColumn("_block", F.floor(F.col("_row") / block_rows)).join(plan, ["_source", "_block"])
+    within = Window.partitionBy("_source", "_slice").orderBy("_draw", id)
+    mixed = keyed.withColumn("_row", F.row_number().over(within) - 1).join(by_slice, ["_source", "_slice"]).withColumn("_row", F.col("_row") + F.col("_start"))
+    mixed = mixed.withColumn("slot", F.get("_blocks", (F.floor(F.col("_row") / block_rows) - F.col("_blocks")[0]["_block"]).cast("int"))["_slot"])
     mixed = mixed.withColumn("position", F.col("slot") * block_rows + F.col("_row") % block_rows)
-    return mixed.drop("_source", "_block", "_slice", "_draw", "_row", "_start")
+    return mixed.drop("_source", "_blocks", "_slice", "_draw", "_row", "_start")
 
 
 def documents_mixed(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,6 +27,7 @@ from gridtally.session import materialize
 
 #: A tile row covers at least this many words, or this many tiles.
 ROW_WORDS, ROW_TILES = 4096, 16
+TASK_TILES = 4096
 TILES = "array<struct<shortest int, size int, first int, starts array<int>, words binary>>"
 
 
@@ -157,7 +158,9 @@ def collapse_runs(docs: DataFrame, id: str = "doc_id", text: str = "text", min_w
         raise ValueError("runs need at least three repeats and four words")
     tiled = materialize(_tiled(docs.select(F.col(id).alias("id"), F.col(text).alias("text")), min_words), "run-tiles")
     tiles = tiled.where("words is not null").select("row", F.inline("tiles"))
-    fragments = tiles.repartition("row", "size", "first").mapInPandas(_solve, "row long, period int, start int, stop int")
+    # Tiles are small but take long, so their number decides how many tasks share them.
+    tasks = tiles.count() // TASK_TILES + 1
+    fragments = tiles.repartition(tasks, "row", "size", "first").mapInPandas(_solve, "row long, period int, start int, stop int")
     run = F.struct("start", "period", (F.col("stop") - F.col("start") + F.col("period")).alias("length"))
     runs = _stitched(fragments).select("row", run.alias("run")).where((F.col("run.length") >= min_words) & (F.col("run.length") >= repeats * F.col("run.period")))
     by_document = runs.groupBy("row").agg(F.sort_array(F.collect_list("run")).alias("runs"))
