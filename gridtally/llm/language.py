@@ -44,8 +44,11 @@ class ByteConvNet:
     bias: np.ndarray
 
     @classmethod
-    def train(cls, windows: np.ndarray, labels: np.ndarray, languages: list[str], filters: int = 12, epochs: int = 12, batch: int = 64, rate: float = 0.01, seed: int = 7) -> ByteConvNet:
-        """Adam on the cross entropy; through a maximum only the winning position learns."""
+    def train(cls, windows: np.ndarray, labels: np.ndarray, languages: list[str], filters: int = 12, steps: int = 1200, epochs: int = 12, batch: int = 64, rate: float = 0.01, seed: int = 7) -> ByteConvNet:
+        """Adam on the cross entropy; through a maximum only the winning position learns.
+
+        Every window is used once at least, and at most ``epochs`` times while ``steps`` last.
+        """
         rng = np.random.default_rng(seed)
         net = cls(
             languages,
@@ -56,7 +59,7 @@ class ByteConvNet:
         weights = [*net.filters, net.dense, net.bias]
         means, squares = ([np.zeros_like(w) for w in weights] for _ in range(2))
         step = 0
-        for _ in range(epochs):
+        for _ in range(max(1, min(epochs, steps * batch // len(windows)))):
             order = rng.permutation(len(windows))
             for at in range(0, len(order), batch):
                 step += 1
