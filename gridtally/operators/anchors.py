@@ -5,7 +5,13 @@ A *chain* is one kind of delta: ``realtime``, ``hourly``, ``daily`` or ``weekly`
 first reading opens all chains.  A later one is accepted by a chain when its value is at least
 the anchor's and, except for ``realtime``, when it falls in a later period.
 
-Readings are sorted by key and arrival and walked in constant memory, one key after another.
+The realtime anchor is the largest value so far, which a parallel scan finds.  The other chains need
+a walk in order of arrival, but few readings to walk over.  Once a period holds a reading that is at
+least as high as all before it, no later one of that period can be accepted: either a chain took this
+reading, or its anchor already was in this period or a later one.  Nor can a reading that an earlier one
+of its period equals or exceeds.  So a busy meter leaves about one reading for each hour, and those
+are walked in constant memory, one key after another.
+
 The anchors that a walk leaves can start the next one, so a table can be worked through in slices.
 """
 
@@ -14,10 +20,12 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtally.functions.epochs import period_bucket
+from gridtally.operators.scan import pack_key, running_max
+from gridtally.session import materialize
 
 KEY_COLS = ("meter_id", "item_type")
 ARRIVAL = ("koffset", "topic", "kpartition")
@@ -101,10 +109,38 @@ def anchor_steps(readings: DataFrame, chains: Sequence[str], boundary: str = "ca
     ``anchors``, as ``anchors_after`` returns them, carry on from earlier readings.  Copies of
     a record count once.
     """
+    chains = tuple(chains)
     rows = readings.withColumn("record_us", F.unix_micros("record_ts")).select(*READING_NAMES, F.lit(None).cast("string").alias("start"))
     if anchors is not None:
-        rows = rows.unionByName(_as_first_rows(anchors))
-    ordered = with_periods(rows, chains, boundary, zone).repartition(*KEY_COLS).sortWithinPartitions(*KEY_COLS, *ARRIVAL)
+        rows = rows.unionByName(_as_first_rows(anchors.where(F.col("time_type").isin(*chains))))
+    rows = with_periods(rows, chains, boundary, zone).withColumn("key", pack_key(KEY_COLS))
+    # A carried realtime anchor is at least as high as those of the other chains.
+    counts = F.col("start").isNull() | (F.lit("realtime" not in chains) | (F.col("start") == "realtime"))
+    rows = rows.withColumn("candidate", F.when(counts, F.struct("value", *ARRIVAL, "ts_ms")))
+    scanned = running_max(rows, "key", "koffset", ARRIVAL, "candidate", "highest", distinct_on=(*ARRIVAL, "start")).drop("candidate")
+    taken = F.col("start").isNull() & (F.col("highest").isNull() | (F.col("value") >= F.col("highest.value")))
+    scanned = scanned.withColumn("taken", taken)
+    walked = tuple(chain for chain in chains if chain != "realtime")
+    if walked == chains:
+        return _walked(scanned, walked)
+    scanned = materialize(scanned, "scanned-readings") if walked else scanned
+    realtime = scanned.where("taken").select(
+        *READING_NAMES,
+        F.lit("realtime").alias("time_type"),
+        F.coalesce("highest.value", "value").alias("anchor_value"),
+        F.coalesce("highest.ts_ms", "ts_ms").alias("anchor_ts_ms"),
+        F.col("highest").isNull().alias("opens"),
+    )
+    return realtime.unionByName(_walked(scanned, walked)) if walked else realtime
+
+
+def _walked(scanned: DataFrame, chains: Sequence[str]) -> DataFrame:
+    """Steps of chains that need a later period, from the readings that any of them may accept."""
+    own = F.col("start").isNull()
+    earlier = Window.partitionBy("key", *(f"period_{chain}" for chain in chains)).orderBy(*ARRIVAL).rowsBetween(Window.unboundedPreceding, -1)
+    seen = scanned.where(own | F.col("start").isin(*chains)).withColumns({"closed": F.max(own & F.col("taken")).over(earlier), "before": F.max(F.when(own, F.col("value"))).over(earlier)})
+    open_yet = ~F.coalesce("closed", F.lit(False)) & (F.col("before").isNull() | (F.col("value") > F.col("before")))
+    ordered = seen.where(~own | open_yet).repartition(*KEY_COLS).sortWithinPartitions(*KEY_COLS, *ARRIVAL)
     return ordered.mapInPandas(_walk(chains), STEP)
 
 
