@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.operators import deltas as D
+from gridtally.operators.registers import register_history
 from gridtally.plans.common import DAY_BUCKET_SQL, HOUR_BUCKET_SQL, READINGS_SQL, WEEK_BUCKET_SQL, anchor_walk_sql, readings
 from gridtally.sources.envelopes import READING_COLUMNS, drop_copies, rejected_readings
 from gridtally.sources.landed import read_table
@@ -58,6 +59,11 @@ def period_energy(spark: SparkSession, folder: str, boundary: str = "calendar",
     )
 
 
+def meter_register_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Consumption per meter register, going on after a meter was replaced."""
+    return register_history(readings(spark, folder, drop_landed_copies=False))
+
+
 def rejected_readings_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Readings the realtime rule rejects as lower than the anchor in force."""
     return D.rejected_readings_audit(readings(spark, folder, drop_landed_copies=False))
