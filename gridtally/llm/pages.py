@@ -1,8 +1,10 @@
 """Main text of web pages by block rules in two passes.
 
-A page is cut into blocks at its block-level tags.  The first pass decides blocks by where they
-stand, how long they are, how many function words they hold and how much of them is links.
-Short blocks that stay open take, in the second pass, the label of the nearest decided blocks.
+A page is cut into blocks at its block-level tags.  Parts that are marked as menus, footers, comments
+and the like go; if an article is marked, so does what stands outside it.  Of what is left, the first
+pass decides blocks by how long they are, how many function words they hold and how much of them is
+links.  Short blocks that stay open take, in the second pass, the label of the nearest decided ones.
+Within an article only neighbouring blocks of links are told from the text that way.
 """
 
 from __future__ import annotations
@@ -32,9 +34,10 @@ STOP_WORDS = frozenset(
 UNSPACED = re.compile(r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]")
 
 OPAQUE = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|object|svg|select|textarea|title)\b[^>]*>.*?(?:</\1\s*>|\Z)", re.S | re.I
+    r"<svg\b[^<>]*/>|<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|object|svg|select|textarea|title)\b[^>]*>.*?(?:</\1\s*>|\Z)", re.S | re.I
 )
-TAG = re.compile(r"""<(/?)([a-z][a-z0-9:-]*)((?:[^<>"']++|"[^"<]*+"|'[^'<]*+')*+)>|<[!?/][^>]*>""", re.I)
+#: Quotes delimit a value only right after its equals sign.
+TAG = re.compile(r"""<(/?)([a-z][a-z0-9:-]*)((?:=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)?|[^=>])*+)>|<[!?/][^>]*>""", re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
@@ -43,12 +46,14 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 LOOSE = frozenset("p li dt dd tr td th thead tbody tfoot option".split())
 ARTICLE = frozenset("article main".split())
 ASIDE = frozenset("nav aside footer form menu dialog button".split())
-#: Words in class, id or role that name a part beside the article.
+#: Words in class, id or role that name a part beside the article; ``has-`` and ``no-`` only say what else there is.
 ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|newsletter|subscri\w+|nav\w*|menu|breadcrumbs?"
+    r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bno[_-])(?<!\bwith[_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|newsletter|subscri\w+|nav\w*|menu|breadcrumbs?"
     r"|sidebar|complementary|footer|contentinfo|header|masthead|comments?|disqus|replies|respond|share|sharing|social|related|widget|login|search)(?:$|[\s_-])",
     re.I,
 )
+#: Of these words, the ones that also tell an article element from the page's own.
+OTHER_ARTICLE = re.compile(r"(?:^|\s)(?:ads?|advert\w*|sponsored|promo|related|comments?|reply|replies)(?:$|\s)", re.I)
 
 
 @dataclass
@@ -85,16 +90,18 @@ def _place(name: str, attributes: str, outer: int, around: bool = False) -> int:
     """The place of what an element holds; the names of one ``around`` an article say nothing about it."""
     if outer < 0 or name in ASIDE:
         return -1
-    if attributes and not around and name not in ("html", "body") and any(ASIDE_NAMES.search("".join(found)) for found in NAMES.findall(attributes)):
+    names = OTHER_ARTICLE if name in ARTICLE else ASIDE_NAMES
+    if attributes and not around and name not in ("html", "body") and any(names.search("".join(found)) for found in NAMES.findall(attributes)):
         return -1
     if name in ARTICLE:
         return 1
     return -1 if name == "header" and not outer else outer
 
 
-def blocks_of(html: str) -> list[Block]:
+def blocks_of(html: str, trust_names: bool = True) -> list[Block]:
+    """The page's blocks.  Without ``trust_names``, an element around an article is not judged by its names."""
     html = OPAQUE.sub(" ", html)
-    around = _around_articles(html)
+    around = set() if trust_names else _around_articles(html)
     blocks = [Block(0, False)]
     parts: list[tuple[str, int]] = []
     links, at = 0, 0
@@ -144,20 +151,18 @@ def _known_language(blocks: list[Block]) -> bool:
     return _stop_words(words) >= 0.1 * len(words)
 
 
-def _first_pass(block: Block, has_article: bool, known_language: bool) -> int:
+def _first_pass(block: Block, has_article: bool, known_language: bool, beside_links: bool) -> int:
     """1 for main text, -1 for the rest, 0 if the block is too short to tell."""
-    if block.place:
-        return block.place
-    if has_article:
+    if block.place < 0 or (has_article and not block.place):
         return -1
     words = block.text.lower().split()
     linked = block.linked / len(block.text)
     if linked > 0.5:
-        return -1
+        return -1 if beside_links or not has_article else 0
     if len(words) + len(UNSPACED.findall(block.text)) // 2 < 12 or block.heading:
         return 0
-    if not known_language:
-        return 1 if linked <= 0.3 else 0
+    if has_article or not known_language:
+        return 1 if has_article or linked <= 0.3 else 0
     known = _stop_words(words) / len(words)
     return 1 if known >= 0.1 and linked <= 0.3 else -1 if known < 0.05 else 0
 
@@ -180,13 +185,22 @@ def _second_pass(blocks: list[Block]) -> None:
 
 def main_text(html: str | None) -> str:
     """The page's main text, one line for each block."""
-    blocks = blocks_of(html or "")
+    found = _main_blocks(blocks_of(html or ""))
+    # Names such as ``sidebar-left`` may also stand on the element that holds the whole page.
+    return "\n".join(found or _main_blocks(blocks_of(html or "", trust_names=False)))
+
+
+def _main_blocks(blocks: list[Block]) -> list[str]:
     has_article = any(block.place > 0 for block in blocks)
     known_language = not has_article and _known_language(blocks)
-    for block in blocks:
-        block.label = _first_pass(block, has_article, known_language)
+    links = [block.place >= 0 and block.linked > 0.5 * len(block.text) for block in blocks]
+    for block, before, after in zip(blocks, [False, *links], [*links[1:], False]):
+        block.label = _first_pass(block, has_article, known_language, before or after)
+    if has_article:
+        # What stands outside the article says nothing about the short blocks within.
+        blocks = [block for block in blocks if block.place > 0]
     _second_pass(blocks)
-    return "\n".join(block.text for block in blocks if block.label > 0)
+    return [block.text for block in blocks if block.label > 0]
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", into: str = "text") -> DataFrame:

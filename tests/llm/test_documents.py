@@ -77,6 +77,28 @@ def test_names_around_an_article_do_not_discard_it():
     assert main_text("<body class='has-sidebar'><p>Text</p></body>") == "Text"
 
 
+def test_articles_are_told_from_other_parts_by_their_names():
+    for own in ("post has-comments", "post social"):
+        assert main_text(f'<article class="{own}"><p>Text</p></article>') == "Text"
+    article = "<article><p>Text</p></article>"
+    for other in ('<div id="comments">{}</div>', '<section class="related">{}</section>', '<div class="sidebar">{}</div>'):
+        assert main_text(article + other.format("<article><p>Other</p></article>")) == "Text"
+    assert main_text(article + '<article class="comment"><p>First!</p></article>') == "Text"
+    assert main_text(f'<div class="layout sidebar-left">{article}</div>') == "Text"
+
+
+def test_markup_never_ends_up_in_the_text():
+    assert main_text('<article><svg class="i"/><p>Text</p></article>') == "Text"
+    assert main_text("""<article><p data-x=it's>One <a title="1 < 2" href='a>b'>two</a> 3 < 4 = 4</p><p class="a"b'>Five</p></article>""") == "One two 3 < 4 = 4\nFive"
+
+
+def test_links_within_an_article_go_by_density_and_their_heading_by_its_neighbour():
+    long = "This is the first paragraph of an article that has more than twelve words in it."
+    links = "<h3>More</h3><ul><li><a href=1>One story</a><li><a href=2>Another story</a></ul>"
+    assert main_text(f"<article><h1>Title</h1><p>{long}</p><p>Short.</p>{links}</article>") == f"Title\n{long}\nShort."
+    assert main_text(f"<article><p>{long}</p><p><a href=1>The source</a></p></article>") == f"{long}\nThe source"
+
+
 def test_main_text_in_a_language_without_known_stop_words():
     menu = "<ul><li><a href=1>Home</a><li><a href=2>News</a></ul>"
     for text in ("Сегодня утром в нашем городе открылась новая библиотека, где собраны книги со всего мира.", "今天早上我们的城市新开了一家图书馆,里面收藏了来自世界各地的许多书籍。"):
