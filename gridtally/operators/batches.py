@@ -3,9 +3,13 @@ point values written as text."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+
+from gridtally.session import materialize
+
+#: ``monotonically_increasing_id`` counts the rows of a partition in its lower bits.
+PARTITION_BITS = 33
 
 # A finite decimal written as text, with an optional exponent (after trimming spaces).
 POINT_VALUE_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -14,9 +18,9 @@ POINT_VALUE_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 def file_order(batches: DataFrame) -> DataFrame:
     """Add ``seq``: 1-based position of each (document, group) in file order.
 
-    Documents load by (source_file, line_no, batch_id); groups follow in list order.  The
-    numbering is a distributed sort followed by ``zipWithIndex``, which counts each sorted
-    partition once and numbers rows without moving them to one task.
+    Documents load by (source_file, line_no, batch_id); groups follow in list order.  The rows are
+    sorted across the cluster and written once; each sorted partition then counts on from the
+    rows of those before it.
     """
     groups = batches.select(
         "batch_id", "source_file", "line_no", F.posexplode("data").alias("group_pos", "_g")
@@ -28,11 +32,14 @@ def file_order(batches: DataFrame) -> DataFrame:
         F.col("_g._t").alias("type_tag"),
         F.col("_g.data").alias("points"),
     )
-    ordered = groups.orderBy("source_file", "line_no", "batch_id", "group_pos")
-    spark = batches.sparkSession
-    schema = ordered.schema.add("seq", LongType())
-    numbered = ordered.rdd.zipWithIndex().map(lambda r: (*r[0], r[1] + 1))
-    return spark.createDataFrame(numbered, schema)
+    ordered = groups.orderBy("source_file", "line_no", "batch_id", "group_pos").withColumn("_at", F.monotonically_increasing_id())
+    ordered = materialize(ordered, "file-order").withColumn("_part", F.shiftright("_at", PARTITION_BITS))
+    counts = ordered.groupBy("_part").agg(F.count("*").alias("_n"))
+    # One row for each partition.
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    within = F.col("_at") - F.shiftleft("_part", PARTITION_BITS)
+    return ordered.join(F.broadcast(starts), "_part").withColumn("seq", F.col("_start") + within + 1).drop("_part", "_at", "_start")
 
 
 def load_file_order(batches: DataFrame) -> DataFrame:
