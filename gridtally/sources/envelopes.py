@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from gridtally.functions import jsonfields as J
 from gridtally.functions.epochs import normalize_epoch_text
+from gridtally.session import materialize
 
 RECORD_ID = ("topic", "kpartition", "koffset")
 
@@ -131,6 +132,31 @@ def classify_envelopes(records: DataFrame) -> DataFrame:
     )
 
 
+def write_typed_tables(records: DataFrame, folder: str) -> dict[str, str]:
+    """Write one table per record type, and one of rejects, from a single decoding pass.
+
+    Returns the path of each type's table, and of ``rejects``.  A typed table has the record's id, key
+    text and time, and the fields of its type; missing fields are null.  Landed copies count once.
+    """
+    v = F.col("_v")
+
+    def typed(field: str, kind: str) -> Column:
+        text = J.get(v, f"$.{field}", "string")
+        # Whole numbers may be written with a fraction of zero.
+        return (text if kind == "string" else text.try_cast("double" if kind == "double" else "decimal(38,6)").try_cast(kind)).alias(field)
+
+    classified = classify_envelopes(records).withColumnRenamed("type", "_type")
+    parsed = drop_copies(records).withColumn("_v", J.parse(F.col("value_json"))).join(drop_copies(classified), list(RECORD_ID))
+    structs = {name: F.when(F.col("ok") & (F.col("_type") == name), F.struct(*(typed(*field) for field in fields.items()))).alias(name) for name, fields in VALUE_SCHEMAS.items()}
+    decoded = materialize(parsed.select(*RECORD_ID, "key_json", "value_json", "broker_ts", "_type", "reason", *structs.values()), "typed-records")
+    paths = {name: f"{folder}/{name}" for name in (*VALUE_SCHEMAS, "rejects")}
+    for name in VALUE_SCHEMAS:
+        fields = [F.col(f"`{name}`.{field}") for field in VALUE_SCHEMAS[name]]
+        decoded.where(F.col(f"`{name}`").isNotNull()).select(*RECORD_ID, "key_json", "broker_ts", *fields).write.parquet(paths[name])
+    decoded.where("reason is not null").select(*RECORD_ID, "key_json", "value_json", "broker_ts", F.col("_type").alias("type"), "reason").write.parquet(paths["rejects"])
+    return paths
+
+
 def decode_readings_with_reason(meter_log: DataFrame, further: Sequence[str] = ()) -> DataFrame:
     """Decode meter topic records into typed readings, keeping a reject reason per record.
 

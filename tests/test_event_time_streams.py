@@ -12,10 +12,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from gridtally.operators.snapshots import snapshots
 from gridtally.operators.tenants import join_tags_as_of
 from gridtally.operators.windows import period_sum, sessions, sliding_diff_job, threshold_rule
 from gridtally.streaming.sinks import write_parquet
 from gridtally.streaming.sliding import period_sum_stream, sliding_diff_stream
+from gridtally.streaming.snapshots import meter_reports_stream, snapshots_of
 from gridtally.streaming.tags import tags_in_force_stream, tenant_sessions_stream
 from tests.compare import assert_same_rows
 
@@ -112,3 +114,17 @@ def test_tags_in_force_and_tenant_sessions(spark, tmp_path, some_readings):
     assert_same_rows(got[["koffset", "session_start_ms", "session_end_ms"]], bounds)
     last = got.sort_values(["session_start_ms", "koffset"]).groupby(["item_type", "session_start_ms", "point_id"], dropna=False).tail(1)
     assert set(got["koffset"][got["is_latest"]]) == set(last["koffset"])
+
+
+@pytest.mark.parametrize("keep", ["last", "first"])
+def test_snapshots_equal_batch(spark, tmp_path, some_readings, keep):
+    landed, out, name = tmp_path / "readings", tmp_path / "reports", f"reports-{uuid.uuid4().hex}"
+    future = [("t", 0, 10**6, "m9", "elec", "m9", 0.0, 0, at(some_readings[-1][7] + 3_000_000))]
+    for number, part in enumerate((some_readings[:250], some_readings[250:700], some_readings[700:], future)):
+        land(spark, part, READINGS, landed, number)
+        if number in (1, 3):
+            write_parquet(meter_reports_stream(stream_of(spark, landed), 60_000, keep, "1 millisecond"), str(out), name).awaitTermination()
+    rows = spark.createDataFrame(some_readings, READINGS).distinct().withColumn("t_ms", F.unix_millis("record_ts"))
+    expected = snapshots(rows, 60_000, keep).toPandas()
+    assert expected["tick_ms"].nunique() > 20
+    assert_same_rows(snapshots_of(spark.read.parquet(str(out))).toPandas(), expected)
