@@ -145,12 +145,11 @@ def train_on(labelled: DataFrame, id: str = "doc_id", text: str = "text", lang:
     texts without words are left out; without any labelled text there is no network.
     """
     rows = labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\S")).select(F.col(lang).alias("lang"), F.xxhash64(F.col(id), F.col(text)).alias("draw"), F.col(text).alias("text"))
-    # Ranked within parts of a language first, so that no task gets a whole one.
-    first = lambda *keys: F.row_number().over(Window.partitionBy(*keys).orderBy("draw")) <= per_language
-    drawn = rows.select("lang", "draw", F.pmod("draw", F.lit(64)).alias("part"))
-    for keys in (("lang", "part"), ("lang",)):
-        drawn = drawn.withColumn("first", first(*keys)).where("first")
-    sample = rows.join(drawn, ["lang", "draw"], "left_semi").dropDuplicates(["lang", "draw"]).orderBy("lang", "draw").toPandas()
+    # A language's share of the draws that holds several times the rows needed, so that ranking sees few.
+    counts = rows.groupBy("lang").agg(F.count("*").alias("n"))
+    near = rows.join(F.broadcast(counts), "lang").where(F.col("draw") / 2.0**64 + 0.5 < 4.0 * per_language / F.col("n")).dropDuplicates(["lang", "draw"])
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    sample = near.withColumn("rank", rank).where(F.col("rank") <= per_language).orderBy("lang", "rank").select("lang", "text").toPandas()
     if sample.empty:
         return None
     languages = sorted(sample["lang"].unique())
