@@ -79,11 +79,13 @@ BASE_KINDS = (
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", 0.7, "phone|tel|call|mobile|fax", lambda t: F.length(_digits(t)).between(9, 15), "+"),
 )
 
-#: Kinds that count only from a score of 0.5: a bank account by its checksum alone, an identity
-#: number, which has none, by the words around it.
+#: Kinds that count only from a score of 0.5: a bank account by its checksum alone, and those that
+#: have none, such as identity numbers and access tokens, by the words around them.
 FURTHER_KINDS = (
     Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", 0.8, "iban|account|bank", passes_mod97),
     Kind("ssn", r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])", 0.3, "ssn|social security|taxpayer"),
+    Kind("local_phone", r"(?<![0-9+])(?<!\+[0-9]{1,3}\x20)\([0-9]{3}\)\x20?[0-9]{3}[-.\x20][0-9]{4}(?![0-9])", 0.4, "phone|tel|call|mobile|fax|contact|dial|reach", needs="("),
+    Kind("token", r"(?<![A-Za-z0-9])[0-9a-f]{32,128}+(?![A-Za-z0-9])", 0.3, "token|secret|passw|pwd|credential|auth|api.?key|access.?key|private.?key"),
 )
 
 

@@ -43,6 +43,14 @@ def test_personal_data_equals_plain_matching(spark):
     assert "card" in kinds(7) and kinds(9) == ["iban"] and kinds(10) == [] and kinds(11) == ["ssn"]
 
 
+def test_local_phones_and_tokens_need_words_around_them(spark):
+    # Made up for the test.
+    key = "0123456789abcdef" * 2 + "01234567"
+    texts = [f'token = "{key}"', f"commit {key}", "Call (743) 555-3824 today", "(743) 555-3824", "tel +1 (743) 555-3824", f"secret {key}g"]
+    found = [[(s.kind, s.text) for s in r.spans] for r in find_personal_data(frame(spark, texts)).orderBy("doc_id").collect()]
+    assert found == [[("token", key)], [], [("local_phone", "(743) 555-3824")], [], [("phone", "+1 (743) 555-3824")], []]
+
+
 def test_licences_by_phrase_and_by_template(spark):
     texts = [None, "", "ccc by cc  BY-x", "Intro.\nReleased under the MIT License.\nAll rights reserved", "the license released under version 2"]
     found = [r.licenses for r in scan_licenses(frame(spark, texts)).orderBy("doc_id").collect()]
