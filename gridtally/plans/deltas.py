@@ -3,6 +3,8 @@ audits of the realtime rule, and incremental slices."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +12,11 @@ from gridtally.operators import deltas as D
 from gridtally.operators.registers import register_history
 from gridtally.plans.common import DAY_BUCKET_SQL, HOUR_BUCKET_SQL, READINGS_SQL, WEEK_BUCKET_SQL, anchor_walk_sql, readings
 from gridtally.sources.envelopes import READING_COLUMNS, drop_copies, rejected_readings
+from gridtally.sources.kept import KeptTable
 from gridtally.sources.landed import read_table
 
+KEPT_DELTAS = "topic string, kpartition int, koffset bigint, meter_id string, item_type string, point_id string, delta double, ts_ms bigint, elapsed_ms bigint, status int, time_type string, record_ts timestamp"
+
 
 def readings_canonical(spark: SparkSession, folder: str) -> DataFrame:
     """One typed reading per decodable meter record; every meter job starts from these rows."""
@@ -80,7 +85,10 @@ def delta_incremental_slice(spark: SparkSession, folder: str, cut=None) -> DataF
     The cut defaults to the start of the last day of record times in the data.  Anchors come
     from every earlier reading in arrival order, so a slice never restarts a key.
     """
-    rows = readings(spark, folder, drop_landed_copies=False)
+    return _slice(readings(spark, folder, drop_landed_copies=False), cut).drop("record_ts")
+
+
+def _slice(rows: DataFrame, cut) -> DataFrame:
     if cut is None:
         cut = rows.agg(F.date_trunc("day", F.max("record_ts"))).first()[0]
     return D.accepted(D.with_anchor(rows)).where(F.col("record_ts") >= F.lit(cut)).select(
@@ -95,9 +103,25 @@ def delta_incremental_slice(spark: SparkSession, folder: str, cut=None) -> DataF
         (F.col("ts_ms") - F.col("anchor.ts_ms")).alias("elapsed_ms"),
         F.lit(1).alias("status"),
         F.lit("realtime").alias("time_type"),
+        "record_ts",
     )
 
 
+def merge_delta_slice(spark: SparkSession, folder: str, table: str, cut: dt.datetime) -> DataFrame:
+    """Put the realtime deltas recorded at or after ``cut`` (UTC) in place of those the table holds.
+
+    The table has one part for each day of record times; only parts from the cut on are written.
+    Running a slice again leaves the same rows.  Returns the whole table.
+    """
+    kept = KeptTable(spark, table, KEPT_DELTAS)
+    since = cut.strftime("%Y-%m-%d")
+    at = F.timestamp_micros(F.lit(int(cut.replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000)))
+    before = kept.read([since]).where(F.col("record_ts") < at)
+    new = _slice(readings(spark, folder, drop_landed_copies=False), at).withColumn("part", F.date_format("record_ts", "yyyy-MM-dd"))
+    kept.replace(before.unionByName(new), parts=[part for part in kept.parts() if part >= since])
+    return kept.read()
+
+
 # --- reference SQL (DuckDB) ------------------------------------------------------------------
 
 _DELTA_SELECT = """
