@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from gridtally.operators.anchors import ARRIVAL, KEY_COLS, anchor_steps, deltas_of
 from gridtally.operators.scan import DEFAULT_SHIFT, pack_key, running_max
+from gridtally.session import materialize
 
 SCAN_KEY = "_meter_key"
 
@@ -165,3 +166,24 @@ def with_anchor_by(
     df = rows.withColumn(key, pack_key(key_cols)).withColumn("_candidate", F.struct("value", *order_cols, *carry))
     out = running_max(df, key, order_cols[0], order_cols, "_candidate", "anchor", shift=shift)
     return out.drop("_candidate", key)
+
+
+def split_meters(readings: DataFrame) -> DataFrame:
+    """Meters that send several spellings of their item type, so that the delta jobs keep several anchors for them.
+
+    ``counted`` is what those jobs book in total, ``consumption`` what one anchor for the meter gives.
+    """
+    rows = materialize(readings.select(*KEY_COLS, *ARRIVAL, "value"), "register-values")
+    keys = rows.groupBy(*KEY_COLS).agg(F.count("*").alias("n"))
+    split = keys.groupBy("meter_id").agg(F.count("*").alias("n_keys"), F.sum("n").alias("n_readings")).where("n_keys > 1")
+    own = rows.join(split, "meter_id", "left_semi")
+
+    def booked(key_cols: Sequence[str], name: str) -> DataFrame:
+        rises = accepted(with_anchor_by(own, key_cols, ARRIVAL))
+        return rises.groupBy("meter_id").agg(F.sum(F.col("value") - F.col("anchor.value")).alias(name))
+
+    sums = split.join(booked(KEY_COLS, "counted"), "meter_id", "left").join(booked(("meter_id",), "consumption"), "meter_id", "left").fillna(0.0, ["counted", "consumption"])
+    return sums.select(
+        "meter_id", "n_keys", "n_readings", F.round("counted", 3).alias("counted"), F.round("consumption", 3).alias("consumption"),
+        F.round(F.col("counted") - F.col("consumption"), 3).alias("excess"),
+    )

@@ -16,6 +16,9 @@ key's next interval with readings.  No cross join: the expansion emits exactly t
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -81,3 +84,35 @@ def snapshots(readings: DataFrame, interval_ms: int = DAY_MS, keep: str = "last"
         F.col("_stored.ts_ms").alias("ts_ms"),
         F.lit(1).alias("status"),
     )
+
+
+#: Called with a tick and some of its entries, or with rows that it returned for parts of them.
+Reducer = Callable[[int, pd.DataFrame], pd.DataFrame]
+
+
+def reduce_each(rows: DataFrame, reduce: Reducer, returns: str, merge: Reducer | None = None) -> DataFrame:
+    """What a user function makes of each snapshot, whose entries it gets in chunks of one Arrow batch at most.
+
+    With ``merge``, the rows returned for chunks of one tick are put together, two chunks at a time within a
+    task and then once for all tasks; without it they are all returned.  ``returns`` names their columns.
+    """
+    names = [field.split()[0] for field in returns.split(", ")]
+
+    def in_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tick, held = None, None
+        for batch in batches:
+            for own, entries in batch.groupby("tick_ms"):
+                made = reduce(own, entries)[names]
+                if own == tick and merge is not None:
+                    held = merge(own, pd.concat([held, made], ignore_index=True))[names]
+                    continue
+                if held is not None:
+                    yield held.assign(_tick=tick)
+                tick, held = own, made
+        if held is not None:
+            yield held.assign(_tick=tick)
+
+    partial = rows.sortWithinPartitions("tick_ms").mapInPandas(in_chunks, f"{returns}, _tick bigint")
+    if merge is None:
+        return partial.drop("_tick")
+    return partial.groupBy("_tick").applyInPandas(lambda key, parts: merge(key[0], parts[names])[names], returns)

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from gridtally.operators import deltas as D
 from gridtally.operators.registers import register_history
+from gridtally.operators.repair import REPAIRED, keep_repaired, repair_readings
 from gridtally.plans.common import DAY_BUCKET_SQL, HOUR_BUCKET_SQL, READINGS_SQL, WEEK_BUCKET_SQL, anchor_walk_sql, readings
+from gridtally.session import materialize
 from gridtally.sources.envelopes import READING_COLUMNS, drop_copies, rejected_readings
 from gridtally.sources.kept import KeptTable
 from gridtally.sources.landed import read_table
@@ -57,6 +59,25 @@ def readings_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return drop_copies(rejected_readings(read_table(spark, folder, "meter_log")))
 
 
+def repaired_readings(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Readings recovered from quarantined records, to be replayed into the meter jobs.
+
+    With ``table``, they are added to the table kept there, and all that it holds is returned.
+    """
+    repaired = repair_readings(readings_quarantine(spark, folder), readings(spark, folder))
+    return repaired if table is None else keep_repaired(materialize(repaired, "repaired"), KeptTable(spark, table, REPAIRED))
+
+
+def still_quarantined(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined records that cannot be repaired."""
+    return readings_quarantine(spark, folder).join(repaired_readings(spark, folder), ["topic", "kpartition", "koffset"], "left_anti")
+
+
+def split_meters(spark: SparkSession, folder: str) -> DataFrame:
+    """Meters whose item type arrives in several spellings, and how much more is counted for that."""
+    return D.split_meters(readings(spark, folder))
+
+
 def period_energy(spark: SparkSession, folder: str, boundary: str = "calendar", zone: str = "+08:00") -> DataFrame:
     """Realtime, hourly and daily deltas from one pass, three independent anchors per key."""
     return D.period_deltas(
@@ -167,3 +188,23 @@ SELECT topic, kpartition, koffset, meter_id, item_type, point_id, delta, ts_ms,
        1 AS status, 'realtime' AS time_type
 FROM walked WHERE accepted AND record_ts >= (SELECT date_trunc('day', max(record_ts)) FROM readings)
 """
+SPLIT_METERS_SQL = READINGS_SQL + """
+, split AS (
+    SELECT meter_id, count(*) AS n_keys, sum(n) AS n_readings
+    FROM (SELECT meter_id, item_type, count(*) AS n FROM readings GROUP BY ALL) GROUP BY meter_id HAVING count(*) > 1
+), own AS (
+    SELECT r.*, item_type IS NULL AS bare FROM readings r WHERE meter_id IN (SELECT meter_id FROM split)
+), high AS (
+    SELECT meter_id, item_type, value,
+           max(value) OVER (PARTITION BY meter_id, bare, item_type ORDER BY koffset, topic, kpartition ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS of_key,
+           max(value) OVER (PARTITION BY meter_id ORDER BY koffset, topic, kpartition ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS of_meter
+    FROM own
+), sums AS (
+    SELECT meter_id, coalesce(sum(value - of_key) FILTER (WHERE value >= of_key), 0) AS counted,
+           coalesce(sum(value - of_meter) FILTER (WHERE value >= of_meter), 0) AS consumption
+    FROM high GROUP BY meter_id
+)
+SELECT meter_id, n_keys, CAST(n_readings AS BIGINT) AS n_readings, round(counted, 3) AS counted, round(consumption, 3) AS consumption,
+       round(counted - consumption, 3) AS excess
+FROM split JOIN sums USING (meter_id)
+"""

@@ -228,20 +228,20 @@ def group_snapshot(spark: SparkSession, folder: str, interval_ms: int = S.DAY_MS
     return S.snapshots(r, interval_ms, keep="last")
 
 
-def custom_snapshot(spark: SparkSession, folder: str, interval_ms: int = S.DAY_MS, reducer=None) -> DataFrame:
+def custom_snapshot(spark: SparkSession, folder: str, interval_ms: int = S.DAY_MS, reduce: S.Reducer | None = None, returns: str = "", merge: S.Reducer | None = None) -> DataFrame:
     """Per tick, each meter's first-seen reading, passed through a user reducer.
 
     Readings first go through the left join to the current tags whose joiner returns the
-    reading itself, so tags never change a row.  ``reducer`` maps the long snapshot frame
-    (tick_ms, meter_id, item_type, point_id, value, ts_ms, status) to its output; the default
-    keeps one row per entry.
+    reading itself, so tags never change a row.  ``reduce``, ``returns`` and ``merge`` are those of
+    ``snapshots.reduce_each``; an entry has tick_ms, meter_id, item_type, point_id, value, ts_ms and
+    status.  The default keeps one row per entry.
     """
     r = readings(spark, folder)
     passthrough = TN.join_current_tags(r, TN.current_tags(tag_records(spark, folder))).select(*r.columns)
     snap = S.snapshots(passthrough.withColumn("t_ms", F.unix_millis("record_ts")), interval_ms, keep="first")
-    if reducer is None:
+    if reduce is None:
         return snap.select("tick_ms", "meter_id", "item_type", "point_id", "value", "status")
-    return reducer(snap)
+    return S.reduce_each(snap, reduce, returns, merge)
 
 
 # --- registries, audits and reports ---------------------------------------------------------
