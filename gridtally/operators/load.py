@@ -8,6 +8,12 @@ they were taken, so late and repeated deliveries change nothing.
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+from operator import add
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,10 +21,12 @@ from gridtally.functions.epochs import MS_PER_DAY, MS_PER_HOUR, hour_bucket, loc
 from gridtally.operators.deltas import accepted, with_anchor_by
 from gridtally.operators.scan import pack_key
 from gridtally.operators.tenants import join_tags_as_of
+from gridtally.session import materialize
 
 GROUP = ("tenant_id", "project_id", "item_type")
 # Loads that differ by less than this share of the peak are equally high.
 SAME_LOAD = 1e-9
+SHARES = tuple(f"share_{hour}" for hour in range(24))
 
 
 def usual_item_types(readings: DataFrame) -> DataFrame:
@@ -84,3 +92,64 @@ def unusual_days(curve: DataFrame, zone: str = "+08:00", factor: float = 5.0, le
     return compared.join(spread, "meter_id").where((F.col("off") > factor * F.col("spread")) & (F.col("off") > least)).select(
         "meter_id", "item_type", "day", "consumption", "usual", F.when(F.col("consumption") > F.col("usual"), "high").otherwise("low").alias("kind")
     )
+
+
+def day_ahead(history: DataFrame, cut: dt.datetime, recent_days: int = 10, prior_hours: float = 2.0) -> DataFrame:
+    """Expected consumption of every meter in each of the 24 hours from ``cut`` (UTC) on.
+
+    An hour is expected to be like the same hour of the last ``recent_days`` days.  The meter's mean load
+    counts as ``prior_hours`` further hours, which steadies meters with few readings.  A meter that
+    sent nothing lately is expected to go on at the mean load of its whole history.
+    """
+    start = int(cut.replace(tzinfo=dt.timezone.utc).timestamp())
+    at = F.unix_seconds("hour_start")
+    recent = at >= start - recent_days * 86_400
+    hour = F.pmod(F.floor((at - start) / 3600), F.lit(24)).cast("int")
+    sums = history.groupBy("meter_id", hour.alias("hour")).agg(
+        F.sum("consumption").alias("used"), F.sum("covered_ms").alias("ms"),
+        F.coalesce(F.sum(F.when(recent, F.col("consumption"))), F.lit(0.0)).alias("used_lately"), F.coalesce(F.sum(F.when(recent, F.col("covered_ms"))), F.lit(0)).alias("ms_lately"),
+    )
+    load = lambda used, ms: F.sum(used) * MS_PER_HOUR / F.nullif(F.sum(ms), F.lit(0))
+    meters = sums.groupBy("meter_id").agg(
+        F.coalesce(load("used_lately", "ms_lately"), load("used", "ms"), F.lit(0.0)).alias("mean"),
+        F.map_from_entries(F.collect_list(F.struct("hour", F.struct("used_lately", "ms_lately")))).alias("hours"),
+    )
+    each = meters.select("meter_id", "mean", "hours", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour")).withColumn("same", F.try_element_at("hours", F.col("hour")))
+    seen = F.coalesce(F.col("same.ms_lately") / MS_PER_HOUR, F.lit(0.0))
+    expected = (F.coalesce("same.used_lately", F.lit(0.0)) + prior_hours * F.col("mean")) / (seen + prior_hours)
+    return each.select("meter_id", F.timestamp_seconds(start + F.col("hour") * 3600).alias("hour_start"), expected.alias("forecast"))
+
+
+def forecast_error(forecast: DataFrame, history: DataFrame, curve: DataFrame) -> DataFrame:
+    """One row: the sum of absolute errors against ``curve``, and that of repeating the day before."""
+    before = history.select("meter_id", (F.col("hour_start") + F.expr("interval 24 hours")).alias("hour_start"), F.col("consumption").alias("repeated"))
+    both = forecast.join(curve.select("meter_id", "hour_start", "consumption"), ["meter_id", "hour_start"]).join(before, ["meter_id", "hour_start"], "left")
+    off = lambda guess: F.sum(F.abs(F.col("consumption") - guess))
+    return both.agg(F.count("*").alias("n_hours"), off(F.col("forecast")).alias("error"), off(F.coalesce("repeated", F.lit(0.0))).alias("error_of_repeating"))
+
+
+def load_shapes(curve: DataFrame) -> DataFrame:
+    """The share of each meter's consumption that falls in each hour of day, as ``share_0`` to ``share_23``."""
+    hour = F.pmod(F.floor(F.unix_seconds("hour_start") / 3600), F.lit(24))
+    used = curve.groupBy("meter_id").agg(F.sum("consumption").alias("total"), *(F.coalesce(F.sum(F.when(hour == h, F.col("consumption"))), F.lit(0.0)).alias(f"used_{h}") for h in range(24)))
+    return used.where("total > 0").select("meter_id", *((F.col(f"used_{h}") / F.col("total")).alias(SHARES[h]) for h in range(24)))
+
+
+def cluster_shapes(shapes: DataFrame, k: int = 8, starts: int = 3) -> tuple[DataFrame, DataFrame]:
+    """Meters grouped by shape with k-means, and the mean shape of each group.
+
+    Of several ``starts``, the one counts that fills most groups and then has the least sum of squared distances.
+    """
+    points = materialize(VectorAssembler(inputCols=list(SHARES), outputCol="shape").transform(shapes), "load-shapes")
+    if points.isEmpty():
+        empty = shapes.select("meter_id", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
+        return empty, shapes.select(F.lit(0).alias("cluster"), *SHARES)
+    models = [KMeans(k=k, seed=seed, initSteps=6, maxIter=100, tol=1e-7, featuresCol="shape", predictionCol="cluster").fit(points) for seed in range(starts)]
+    filled = lambda model: sum(size > 0 for size in model.summary.clusterSizes)
+    best = max(models, key=lambda model: (filled(model), -model.summary.trainingCost))
+    grouped = materialize(best.transform(points).drop("shape"), "shape-groups")
+    means = grouped.groupBy("cluster").agg(*(F.avg(share).alias(share) for share in SHARES))
+    # The means are at most k rows.
+    near = grouped.join(F.broadcast(means.select("cluster", *(F.col(share).alias(f"mean_{share}") for share in SHARES))), "cluster")
+    squares = reduce(add, (F.pow(F.col(share) - F.col(f"mean_{share}"), 2) for share in SHARES))
+    return near.select("meter_id", "cluster", F.sqrt(squares).alias("distance")), means

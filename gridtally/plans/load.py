@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridtally.operators import load as L
 from gridtally.plans.common import READINGS_SQL, readings
@@ -27,6 +30,31 @@ def unusual_usage(spark: SparkSession, folder: str, zone: str = "+08:00", factor
     return L.unusual_days(meter_load_curve(spark, folder), zone, factor)
 
 
+def load_forecast(spark: SparkSession, folder: str, cut: dt.datetime = dt.datetime(2026, 2, 15)) -> DataFrame:
+    """Hourly consumption expected of every meter on the day from ``cut`` (UTC) on, from earlier readings alone."""
+    return L.day_ahead(_curve_before(spark, folder, cut), cut)
+
+
+def load_forecast_error(spark: SparkSession, folder: str, cut: dt.datetime = dt.datetime(2026, 2, 15)) -> DataFrame:
+    """How far the forecast is from what readings from ``cut`` on show, compared with repeating the day before."""
+    history = materialize(_curve_before(spark, folder, cut), "load-history")
+    return L.forecast_error(L.day_ahead(history, cut), history, meter_load_curve(spark, folder))
+
+
+def _curve_before(spark: SparkSession, folder: str, cut: dt.datetime) -> DataFrame:
+    before = int(cut.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
+    rows = readings(spark, folder).where(F.col("ts_ms") < before).select("meter_id", "item_type", "ts_ms", "value")
+    return L.load_curve(materialize(rows, "register-values"))
+
+
+def load_shape_groups(spark: SparkSession, folder: str, k: int = 8, means: str | None = None) -> DataFrame:
+    """Meters grouped by the hours of day in which they use energy; each group's mean shape is written to ``means``."""
+    groups, shapes = L.cluster_shapes(L.load_shapes(meter_load_curve(spark, folder)), k)
+    if means is not None:
+        shapes.write.parquet(means)
+    return groups
+
+
 # --- reference SQL (DuckDB) ------------------------------------------------------------------
 
 _CURVE = """

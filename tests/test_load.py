@@ -2,9 +2,10 @@
 
 import datetime as dt
 
+import numpy as np
 import pytest
 
-from gridtally.operators.load import load_curve, unusual_days
+from gridtally.operators.load import cluster_shapes, day_ahead, load_curve, load_shapes, unusual_days
 from gridtally.plans import load as P
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for, sf_dir
@@ -43,3 +44,37 @@ def test_a_day_far_from_the_median_is_reported(spark):
     curve = spark.createDataFrame(days, "meter_id string, item_type string, hour_start timestamp, consumption double, covered_ms bigint")
     assert [(r.day, r.kind) for r in unusual_days(curve, "+00:00").collect()] == [(dt.date(2024, 1, 6), "high")]
     assert unusual_days(curve.where("hour_start < '2024-01-07'"), "+00:00").count() == 0
+
+
+def test_the_forecast_covers_every_meter_and_beats_repeating_the_day_before(spark, folder):
+    cut = dt.datetime(2026, 2, 15)
+    found = P.load_forecast(spark, folder, cut).toPandas()
+    assert found["forecast"].ge(0).all() and len(found) == 24 * found["meter_id"].nunique() == len(found[["meter_id", "hour_start"]].drop_duplicates())
+    assert found["hour_start"].min() == cut and found["hour_start"].max() == dt.datetime(2026, 2, 15, 23)
+    error = P.load_forecast_error(spark, folder, cut).first()
+    assert error.n_hours > 100 and error.error <= 0.8 * error.error_of_repeating
+
+
+def test_a_meter_that_only_jumped_is_forecast_too(spark):
+    curve = load_curve(readings(spark, ("m", None, 5, 1.0), ("m", None, 5, 2.0)))
+    # One unit in the same hour of the day before, and two hours at a mean load that no time gives.
+    assert [r.forecast for r in day_ahead(curve, dt.datetime(1970, 1, 2)).orderBy("hour_start").collect()] == [0.5] + 23 * [0.0]
+
+
+def test_meters_are_grouped_by_when_they_use_energy(spark, folder, tmp_path):
+    groups = P.load_shape_groups(spark, folder, means=str(tmp_path / "means")).toPandas().set_index("meter_id")
+    shapes = load_shapes(P.meter_load_curve(spark, folder)).toPandas().set_index("meter_id").loc[groups.index]
+    means = spark.read.parquet(str(tmp_path / "means")).toPandas().set_index("cluster").sort_index()
+    assert sorted(groups["cluster"].unique()) == list(means.index) == list(range(8))
+    apart = np.linalg.norm(shapes.to_numpy()[:, None] - means[shapes.columns].to_numpy(), axis=2)
+    own = apart[np.arange(len(groups)), groups["cluster"]]
+    assert np.allclose(own, groups["distance"]) and (own <= apart.min(1) * (1 + 1e-6)).mean() >= 0.99
+
+
+def test_few_shapes_fill_all_groups_whatever_the_meters_use(spark):
+    at = lambda hour: dt.datetime(2024, 1, 1, hour)
+    curve = spark.createDataFrame([(f"m{i}", at(i % 8), 10.0 ** (i % 3)) for i in range(40)] + [("none", at(1), 0.0)], "meter_id string, hour_start timestamp, consumption double")
+    groups, _ = cluster_shapes(load_shapes(curve))
+    rows = groups.collect()
+    assert len(rows) == 40 and len({r.cluster for r in rows}) == 8 and max(r.distance for r in rows) < 1e-9
+    assert cluster_shapes(load_shapes(curve.where("false")))[0].count() == 0
