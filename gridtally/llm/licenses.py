@@ -23,6 +23,8 @@ WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]"
 BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
+#: A statement may take this many times the room of its template.
+SPREAD = 2
 
 #: Wordings by which works state their licence, with the label that each stands for.
 TEMPLATES = (
@@ -90,15 +92,19 @@ def _template_matches(text: Column, frequencies: dict[str, int], templates, cont
         return F.transform(F.array_remove(words, ""), lambda word: F.coalesce(F.try_element_at(ranks_by_word, word), F.lit(-1)))
 
     def against(line: Column, after: Column) -> Column:
-        """The templates that the line meets with the words ``after`` it, and not they alone."""
+        """The templates that the line meets with the words ``after`` it, from one of its own words on."""
         def score(template: Column) -> Column:
             rest = F.slice(after, F.lit(1), template["reach"])
+            # Words scattered over a long line are no statement: they must stand within twice the template's length.
+            within = lambda words, i: F.size(F.array_intersect(F.slice(words, i, SPREAD * (template["reach"] + 1)), template["ranks"]))
+            starts = F.filter(F.sequence(F.lit(1), F.size(line)), lambda i: F.array_contains(template["ranks"], F.get(line, i - 1)))
+            closest = bind(F.array_max(bind(F.concat(line, rest), lambda words: F.transform(starts, lambda i: within(words, i)))), lambda n: F.when(n >= template["need"], n))
 
             def overlap(ranks: Column) -> Column:
                 first = F.array_min(F.array_intersect(ranks, template["head"]))
                 long_enough = F.size(ranks) >= template["need"]
                 reachable = F.size(F.filter(ranks, lambda r: r >= first)) >= template["need"]
-                common = bind(F.size(F.array_intersect(ranks, template["ranks"])), lambda n: F.when((n >= template["need"]) & (n > F.size(F.array_intersect(rest, template["ranks"]))), n))
+                common = F.when(F.size(F.array_intersect(ranks, template["ranks"])) >= template["need"], closest)
                 return F.when(long_enough & first.isNotNull() & reachable, common)
 
             return bind(F.array_union(line, rest), overlap) / F.size(template["ranks"])
@@ -129,7 +135,7 @@ def scan_licenses(docs: DataFrame, text: str = "text", into: str = "licenses", t
     It holds ``n_words``; ``phrases``, for each fixed phrase its label, number of places and
     first and last start; and ``matches``, label and containment for each line that, with the
     words after it that the template can reach, holds at least ``containment`` of a template's
-    words.  Lines without a word are passed over.  Null and empty texts have no words and no
+    words within ``SPREAD`` times its length.  Lines without a word are passed over.  Null and empty texts have no words and no
     matches.  Rows are independent, and an empty table gives an empty one.
     """
     vocabulary = sorted({word for _, wording in templates for word in wording.split()})
