@@ -11,8 +11,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from gridtally.llm.hashing import sequence_hashes, word_hashes
 from gridtally.session import materialize
@@ -67,6 +68,51 @@ def _measured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.concat([batch, rows], axis=1)
 
 
+def _host(name: str) -> Column:
+    return F.coalesce(F.xxhash64(name), F.lit(0)).alias("host")
+
+
+def _measures(rows: DataFrame) -> DataFrame:
+    """Figures and lines of each row of ``id``, ``host`` and ``text``."""
+    kinds = dict(rows.dtypes)
+    measured = rows.mapInPandas(_measured, f"id {kinds['id']}, host {kinds['host']}, {MEASURES}")
+    return materialize(measured.withColumn("row", F.monotonically_increasing_id()), "quality-measures")
+
+
+def _boilerplate(measured: DataFrame, host_share: float, least_documents: int) -> tuple[DataFrame, DataFrame]:
+    """The distinct lines of each row, and those that are boilerplate on their host."""
+    lines = measured.select("row", _host("host"), F.explode(F.arrays_zip("line_hashes", "line_words")).alias("line"))
+    lines = lines.select("row", "host", F.col("line.line_hashes").alias("hash"), F.col("line.line_words").alias("words"))
+    totals = measured.groupBy(_host("host")).agg(F.count("*").alias("documents"))
+    shared = lines.groupBy("host", "hash").agg(F.count("*").alias("holders")).where(F.col("holders") > least_documents)
+    return lines, shared.join(totals, "host").where(F.col("holders") > host_share * F.col("documents")).select("host", "hash")
+
+
+@F.pandas_udf(StringType())
+def _other_lines(texts: pd.Series, furniture: pd.Series) -> pd.Series:
+    def other(text: str | None, hashes: np.ndarray | None) -> str | None:
+        if text is None or hashes is None:
+            return text
+        lines = text.split("\n")
+        own = word_hashes([b" ".join(line.encode().lower().split()) for line in lines]).view(np.int64)
+        return "\n".join(line for line, left in zip(lines, ~np.isin(own, hashes), strict=True) if left)
+
+    return pd.Series(map(other, texts, furniture), dtype=object)
+
+
+def remove_boilerplate(docs: DataFrame, text: str = "text", host: str = "source", host_share: float = 0.1, least_documents: int = 20) -> DataFrame:
+    """``docs`` without the lines that ``judge_quality`` takes for boilerplate, all columns kept.
+
+    Texts that held nothing else become empty; null texts stay null.
+    """
+    measured = _measures(docs.select(F.lit(0).alias("id"), F.col(host).alias("host"), F.col(text).alias("text")))
+    _, boilerplate = _boilerplate(measured, host_share, least_documents)
+    # A host has at most its documents' mean number of lines divided by host_share of these.
+    furniture = boilerplate.groupBy("host").agg(F.collect_list("hash").alias("furniture"))
+    known = docs.select(F.struct(*docs.columns).alias("doc"), _host(host)).join(furniture, "host", "left")
+    return known.select(F.col("doc").withField(text, _other_lines(f"doc.{text}", "furniture")).alias("doc")).select("doc.*")
+
+
 def judge_quality(
     docs: DataFrame, id: str = "doc_id", text: str = "text", host: str = "source",
     min_words: int = 20, max_repeated_percent: int = 30, host_share: float = 0.1, least_documents: int = 20, min_left: float = 0.5,
@@ -81,16 +127,8 @@ def judge_quality(
     Null hosts form one host.  Null and empty texts have no words, so they fail the base rules.
     Other columns of ``docs`` are not looked at.
     """
-    rows = docs.select(F.col(id).alias("id"), F.col(host).alias("host"), F.col(text).alias("text"))
-    kinds = dict(rows.dtypes)
-    measured = rows.mapInPandas(_measured, f"id {kinds['id']}, host {kinds['host']}, {MEASURES}")
-    measured = materialize(measured.withColumn("row", F.monotonically_increasing_id()), "quality-measures")
-
-    lines = measured.select("row", F.coalesce(F.xxhash64("host"), F.lit(0)).alias("host"), F.explode(F.arrays_zip("line_hashes", "line_words")).alias("line"))
-    lines = lines.select("row", "host", F.col("line.line_hashes").alias("hash"), F.col("line.line_words").alias("words"))
-    totals = measured.groupBy(F.coalesce(F.xxhash64("host"), F.lit(0)).alias("host")).agg(F.count("*").alias("documents"))
-    shared = lines.groupBy("host", "hash").agg(F.count("*").alias("holders")).where(F.col("holders") > least_documents)
-    boilerplate = shared.join(totals, "host").where(F.col("holders") > host_share * F.col("documents")).select("host", "hash")
+    measured = _measures(docs.select(F.col(id).alias("id"), F.col(host).alias("host"), F.col(text).alias("text")))
+    lines, boilerplate = _boilerplate(measured, host_share, least_documents)
     lost = lines.join(boilerplate, ["host", "hash"]).groupBy("row").agg(F.sum("words").alias("boilerplate_words"))
 
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words"))

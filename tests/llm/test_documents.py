@@ -14,7 +14,7 @@ from gridtally.llm.licenses import scan_licenses
 from gridtally.llm.packing import DocumentTokenizer, pack_documents
 from gridtally.llm.pages import main_text
 from gridtally.llm.personal_data import find_personal_data
-from gridtally.llm.quality import judge_quality, measure
+from gridtally.llm.quality import judge_quality, measure, remove_boilerplate
 
 TEXTS = [
     None, "", "   ", "x" * 50_000, "1" * 20_000 + ".", "a@b.c.d_x@y.z", "mail jo@mail.example.org, or 1.2.3.4.5.6.7.8 and 999.1.1.1",
@@ -69,6 +69,14 @@ def test_licences_wrapped_over_lines(spark):
     assert ("mit", 1.0) in found[4] and not found[5]
 
 
+def test_licence_words_scattered_over_a_long_line_are_no_statement(spark):
+    words = "released under the mit license permission is hereby granted free of charge".split()
+    scattered = " ".join(f"{word} " + "other " * 12 for word in words)
+    texts = [scattered, scattered + "released under the MIT license " + scattered, "released here under the same mit license"]
+    found = [{m.label for m in r.licenses.matches} for r in scan_licenses(frame(spark, texts)).orderBy("doc_id").collect()]
+    assert found == [set(), {"mit"}, {"mit"}]
+
+
 def test_main_text_leaves_out_what_surrounds_the_article():
     page = """<html><head><title>t</title><script>"<p>no</p>"</script></head><body><header>Site</header><nav><a href=x>Menu</a></nav>
     <div class="cookie-notice">We use cookies</div><article><h1>A &amp; B</h1><p>One<br>two <b>three</b><p>Four &lt;5</article>
@@ -150,3 +158,13 @@ def test_quality_measures_and_shared_lines(spark):
     judged = {r.doc_id: r for r in judge_quality(frame(spark, texts, source=["h"] * len(texts))).collect()}
     assert all(judged[i].kept and judged[i].boilerplate_words == 5 for i in range(40))
     assert judged[40].base_failed and judged[41].base_failed and not judged[41].kept
+
+
+def test_lines_shared_by_a_host_are_taken_out_of_its_texts(spark):
+    texts = [f"Own line {i}\n Subscribe  NOW\n\nend {i}" for i in range(30)] + ["subscribe now", None, "", "subscribe now"]
+    docs = frame(spark, texts, source=["a"] * 33 + [None], host=["x"] * 34)
+    found = {r.doc_id: r for r in remove_boilerplate(docs).collect()}
+    assert [found[i].text for i in range(30)] == [f"Own line {i}\n\nend {i}" for i in range(30)]
+    assert [found[i].text for i in range(30, 34)] == ["", None, "", "subscribe now"]
+    assert remove_boilerplate(docs).columns == docs.columns and found[3].host == "x"
+    assert remove_boilerplate(docs.where("false")).count() == 0
