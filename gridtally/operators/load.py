@@ -85,7 +85,8 @@ def unusual_days(curve: DataFrame, zone: str = "+08:00", factor: float = 5.0, le
     """
     day: Column = local_date(F.unix_millis("hour_start"), zone)
     days = curve.groupBy("meter_id", "item_type", day.alias("day")).agg(F.sum("consumption").alias("consumption"), F.sum("covered_ms").alias("covered"))
-    days = days.where(F.col("covered") == MS_PER_DAY).drop("covered")
+    # Both medians read the days; without a table each of them would compute the whole curve again within one task.
+    days = materialize(days.where(F.col("covered") == MS_PER_DAY).drop("covered"), "complete-days")
     usual = days.groupBy("meter_id").agg(F.median("consumption").alias("usual"), F.count("*").alias("n_days")).where(F.col("n_days") >= min_days)
     compared = days.join(usual.drop("n_days"), "meter_id").withColumn("off", F.abs(F.col("consumption") - F.col("usual")))
     spread = compared.groupBy("meter_id").agg(F.median("off").alias("spread"))

@@ -46,6 +46,15 @@ def test_a_day_far_from_the_median_is_reported(spark):
     assert unusual_days(curve.where("hour_start < '2024-01-07'"), "+00:00").count() == 0
 
 
+def test_the_medians_of_days_do_not_compute_the_curve_again(spark, tmp_path):
+    start = dt.datetime(2024, 1, 1)
+    hours = [("m", "elec", start + dt.timedelta(hours=h), 9.0 if h // 24 == 3 else 1.0, HOUR) for h in range(9 * 24)]
+    spark.createDataFrame(hours, "meter_id string, item_type string, hour_start timestamp, consumption double, covered_ms bigint").write.parquet(str(tmp_path / "hourly"))
+    found = unusual_days(spark.read.parquet(str(tmp_path / "hourly")), "+00:00")
+    assert [r.day for r in found.collect()] == [dt.date(2024, 1, 4)]
+    assert found.inputFiles() and not any("/hourly/" in path for path in found.inputFiles())
+
+
 def test_the_forecast_covers_every_meter_and_beats_repeating_the_day_before(spark, folder):
     cut = dt.datetime(2026, 2, 15)
     found = P.load_forecast(spark, folder, cut).toPandas()
